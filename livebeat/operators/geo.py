@@ -53,16 +53,33 @@ def ranges_by_prefix(ranges: DataFrame) -> DataFrame:
                     F.col("country_name").alias("geo_country"), F.col("city").alias("geo_city")))
 
 
-def geolocate(df: DataFrame, ranges: DataFrame, ip_col: str = "ip") -> DataFrame:
+class RangeLookup:
+    """The exploded range table, built once and reused by every batch.
+
+    The table is cached, and broadcast only when its row count (checked once
+    here) is within ``BROADCAST_RANGE_ROWS``; otherwise both sides shuffle on
+    the prefix.
+    """
+
+    def __init__(self, ranges: DataFrame):
+        self.table = ranges_by_prefix(ranges).cache()
+        self.rows = self.table.count()
+        self.broadcast = self.rows <= BROADCAST_RANGE_ROWS
+
+    def side(self) -> DataFrame:
+        return F.broadcast(self.table) if self.broadcast else self.table
+
+
+def as_lookup(ranges: DataFrame | RangeLookup) -> RangeLookup:
+    return ranges if isinstance(ranges, RangeLookup) else RangeLookup(ranges)
+
+
+def geolocate(df: DataFrame, ranges: DataFrame | RangeLookup, ip_col: str = "ip") -> DataFrame:
     """Add ``ip_number``, ``country`` and ``city`` by a left range join.
 
     A bad address, an address in no range or a null attribute gives 'N/A'.
-    The range side is broadcast only after its row count is checked.
     """
-    lookup = ranges_by_prefix(ranges)
-    rows = lookup.count()
-    if rows <= BROADCAST_RANGE_ROWS:
-        lookup = F.broadcast(lookup)
+    lookup = as_lookup(ranges).side()
     located = df.withColumn("ip_number", ipv4_number(F.col(ip_col)))
     cond = ((F.shiftright(located["ip_number"], 16) == lookup["prefix16"])
             & (located["ip_number"] >= lookup["ip_from"]) & (located["ip_number"] < lookup["ip_to"]))

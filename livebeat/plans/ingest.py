@@ -46,7 +46,7 @@ def parsed_distinct_lines(lines: DataFrame) -> DataFrame:
             .transform(distinct_lines))
 
 
-def events_from_parsed(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
+def events_from_parsed(parsed: DataFrame, ranges) -> DataFrame:
     """Beacon events of parsed lines, located by address."""
     return (geolocate(parsed.where(F.col("reason").isNull()), ranges)
             .select(*EVENT_COLUMNS))
@@ -56,13 +56,16 @@ def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def events_and_rejects(lines: DataFrame, ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def events_and_rejects(lines: DataFrame, ranges) -> tuple[DataFrame, DataFrame]:
     parsed = parsed_distinct_lines(lines)
     return events_from_parsed(parsed, ranges), rejects_from_parsed(parsed)
 
 
-def logs_to_events(lines: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Typed events of all beacon lines with a readable log time."""
+def logs_to_events(lines: DataFrame, ranges) -> DataFrame:
+    """Typed events of all beacon lines with a readable log time.
+
+    ``ranges`` is the closed range table or a prepared ``RangeLookup``.
+    """
     return events_and_rejects(lines, ranges)[0]
 
 

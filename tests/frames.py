@@ -29,7 +29,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if isinstance(v, pd.Timestamp):
+    if hasattr(v, "hour") and hasattr(v, "year"):
+        v = pd.Timestamp(v)
         return v.tz_convert(None) if v.tzinfo else v
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
@@ -41,8 +42,7 @@ def _norm(v):
 def _rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
     out = []
     for rec in df[cols].astype(object).itertuples(index=False, name=None):
-        out.append(tuple(pd.Timestamp(x) if hasattr(x, "year") and not isinstance(x, pd.Timestamp)
-                         and hasattr(x, "hour") else _norm(x) for x in rec))
+        out.append(tuple(_norm(x) for x in rec))
     return out
 
 
