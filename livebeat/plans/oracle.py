@@ -253,3 +253,129 @@ ORACLE_SQL = {
     "report_live_entries": REPORT_LIVE_ENTRIES_SQL,
     "range_peaks": RANGE_PEAKS_SQL,
 }
+
+# -- files, ledger and stored tables ------------------------------------------
+
+_STAMP = "split_part(file_id, '-', -1)"
+DATA_CLOCK = (f"(SELECT max(try_strptime({_STAMP}, '%Y%m%d%H%M%S')) FROM log_lines "
+              f"WHERE regexp_full_match({_STAMP}, '[0-9]{{14}}'))")
+
+REGISTER_LOG_FILES_SQL = f"""
+SELECT coalesce(l.file_id, a.file_id) AS file_id,
+       {_HOUR_ID.replace('file_id', 'coalesce(l.file_id, a.file_id)')} AS hour_id,
+       l.file_id IS NOT NULL AS in_lines, a.file_id IS NOT NULL AS in_archive
+FROM (SELECT DISTINCT file_id FROM log_lines) l FULL JOIN (SELECT DISTINCT file_id FROM log_archive) a
+  ON l.file_id = a.file_id"""
+PENDING_FILES_SQL = f"""
+SELECT file_id, hour_id FROM ({REGISTER_LOG_FILES_SQL}) c
+WHERE hour_id BETWEEN TIMESTAMP '2000-01-01' AND TIMESTAMP '2100-01-01'
+  AND file_id NOT IN (SELECT file_id FROM file_ledger)"""
+EXTEND_FILE_LEDGER_SQL = f"""
+SELECT file_id, max(loaded_at) AS loaded_at FROM file_ledger GROUP BY file_id
+UNION ALL
+SELECT DISTINCT file_id, {DATA_CLOCK} FROM log_lines WHERE file_id NOT IN (SELECT file_id FROM file_ledger)"""
+PRUNE_FILE_LEDGER_SQL = f"""
+SELECT file_id, max(loaded_at) AS loaded_at FROM file_ledger
+WHERE {_HOUR_ID} >= date_trunc('hour', {DATA_CLOCK}) - INTERVAL 9 HOUR
+GROUP BY file_id"""
+EXPIRE_ARCHIVED_LOGS_SQL = """
+SELECT file_id, stored_at FROM log_archive
+WHERE stored_at + INTERVAL 3 HOUR > (SELECT max(stored_at) FROM log_archive)"""
+
+_HISTORY = """history AS (
+  SELECT entry_id, event_time, plays, alive, coalesce(dvr_alive, 0) AS dvr_alive, bitrate, bitrate_count,
+         buffer_time, written_at FROM rollup_history)"""
+UPGRADE_ROLLUP_SCHEMA_SQL = f"WITH {_HISTORY} SELECT * FROM history"
+UPSERT_HOURLY_ROLLUP_SQL = with_events(
+    f"""SELECT entry_id, event_time, plays, alive, dvr_alive, bitrate, bitrate_count, buffer_time,
+       {DATA_CLOCK} AS written_at FROM entry_hourly
+    UNION ALL
+    SELECT h.* FROM history h ANTI JOIN entry_hourly n USING (entry_id, event_time)""",
+    f"{ENTRY_HOURLY_CTE},\n{_HISTORY}")
+
+
+def _merged_hourly(delta_from: str) -> str:
+    return f"""SELECT entry_id, event_time,
+       CAST(sum(plays) AS BIGINT) AS plays, CAST(sum(alive) AS BIGINT) AS alive,
+       CAST(sum(dvr_alive) AS BIGINT) AS dvr_alive, CAST(sum(bitrate) AS BIGINT) AS bitrate,
+       CAST(sum(bitrate_count) AS BIGINT) AS bitrate_count,
+       CAST(sum(CAST(buffer_time AS DECIMAL(38,9))) AS DOUBLE) AS buffer_time,
+       coalesce(max(CASE WHEN is_new THEN written_at END), max(written_at)) AS written_at
+    FROM (SELECT *, false AS is_new FROM history
+          UNION ALL
+          SELECT entry_id, event_time, plays, alive, dvr_alive, bitrate, bitrate_count, buffer_time,
+                 {DATA_CLOCK} AS written_at, true AS is_new FROM {delta_from})
+    GROUP BY entry_id, event_time"""
+
+
+MERGE_HOURLY_ROLLUP_SQL = with_events(_merged_hourly("entry_hourly"), f"{ENTRY_HOURLY_CTE},\n{_HISTORY}")
+LOAD_NEW_FILES_SQL = with_events(
+    _merged_hourly("new_hourly"),
+    f"""{_HISTORY},
+new_hourly AS (
+  SELECT entry_id, date_trunc('hour', event_time) AS event_time, {MEASURE_SUMS}
+  FROM events WHERE file_id NOT IN (SELECT file_id FROM file_ledger)
+  GROUP BY entry_id, date_trunc('hour', event_time))""")
+APPLY_ROLLUP_RETENTION_SQL = """
+SELECT * FROM rollup_history
+WHERE written_at + INTERVAL 36 HOUR > (SELECT max(written_at) FROM rollup_history)"""
+INCREMENTAL_CYCLES_SQL = with_events(
+    f"""SELECT hour_id, files, events,
+       CAST(sum(plays) OVER (ORDER BY hour_id) AS BIGINT) AS total_plays,
+       CAST(sum(alive) OVER (ORDER BY hour_id) AS BIGINT) AS total_alive
+    FROM (SELECT c.hour_id, count(DISTINCT c.file_id) AS files, count(e.file_id) AS events,
+                 coalesce(sum(e.plays), 0) AS plays, coalesce(sum(e.alive), 0) AS alive
+          FROM (SELECT DISTINCT file_id, {_HOUR_ID} AS hour_id FROM log_lines) c
+          LEFT JOIN events e USING (file_id)
+          WHERE c.hour_id IS NOT NULL GROUP BY c.hour_id)""")
+VALIDATE_REPORT_REQUESTS_SQL = """
+SELECT request_id, reason IS NULL AS valid, reason FROM (
+  SELECT request_id,
+    CASE WHEN report_type NOT IN ('ENTRY_TOTAL', 'PARTNER_TOTAL', 'ENTRY_TIME_LINE', 'ENTRY_GEO_TIME_LINE',
+                                  'ENTRY_SYNDICATION_TOTAL', 'LIVE_ENTRIES') THEN 'unknown_type'
+         WHEN (report_type IN ('ENTRY_TOTAL', 'ENTRY_TIME_LINE', 'ENTRY_GEO_TIME_LINE', 'ENTRY_SYNDICATION_TOTAL')
+               OR (report_type = 'PARTNER_TOTAL' AND is_live)) AND entry_ids IS NULL THEN 'missing_entry_ids'
+         WHEN (report_type IN ('ENTRY_TOTAL', 'ENTRY_TIME_LINE', 'ENTRY_GEO_TIME_LINE', 'ENTRY_SYNDICATION_TOTAL')
+               OR (report_type = 'PARTNER_TOTAL' AND is_live))
+              AND NOT regexp_full_match(entry_ids, '([A-Za-z0-9_]+,?)*') THEN 'bad_entry_ids'
+         WHEN report_type = 'PARTNER_TOTAL' AND NOT is_live AND (partner_id IS NULL OR partner_id < 0)
+              THEN 'bad_partner'
+         WHEN (report_type = 'ENTRY_TOTAL' AND (from_time <= 0 OR to_time <= 0))
+              OR (report_type = 'ENTRY_TIME_LINE' AND (from_time < 0 OR to_time < 0))
+              OR (report_type = 'ENTRY_GEO_TIME_LINE' AND (from_time = 0 OR to_time = 0)) THEN 'bad_times'
+    END AS reason
+  FROM report_requests)"""
+
+_STATE_10S = with_events(
+    f"SELECT * FROM entry_10s WHERE event_time >= date_trunc('minute', {DATA_CLOCK}) - INTERVAL 5 MINUTE",
+    ENTRY_10S_CTE)
+_STATE_HOURLY = with_events(
+    f"SELECT * FROM entry_hourly WHERE event_time >= date_trunc('hour', {DATA_CLOCK}) - INTERVAL 2 HOUR",
+    ENTRY_HOURLY_CTE)
+
+ORACLE_SQL.update({
+    "register_log_files": REGISTER_LOG_FILES_SQL,
+    "pending_files": PENDING_FILES_SQL,
+    "extend_file_ledger": EXTEND_FILE_LEDGER_SQL,
+    "prune_file_ledger": PRUNE_FILE_LEDGER_SQL,
+    "expire_archived_logs": EXPIRE_ARCHIVED_LOGS_SQL,
+    "upgrade_rollup_schema": UPGRADE_ROLLUP_SCHEMA_SQL,
+    "upsert_hourly_rollup": UPSERT_HOURLY_ROLLUP_SQL,
+    "merge_hourly_rollup": MERGE_HOURLY_ROLLUP_SQL,
+    "load_new_files": LOAD_NEW_FILES_SQL,
+    "apply_rollup_retention": APPLY_ROLLUP_RETENTION_SQL,
+    "incremental_cycles_by_hour": INCREMENTAL_CYCLES_SQL,
+    "merge_peaks_across_batches": ROLLUP_ENTRY_HOURLY_PEAK_SQL,
+    "compact_rollup_deltas": ROLLUP_ENTRY_10S_SQL,
+    "validate_report_requests": VALIDATE_REPORT_REQUESTS_SQL,
+    "stream_events": LOGS_TO_EVENTS_SQL,
+    "stream_entry_10s": ROLLUP_ENTRY_10S_SQL,
+    "stream_location_10s": ROLLUP_LOCATION_10S_SQL,
+    "stream_hourly_rollups": ROLLUP_ENTRY_HOURLY_SQL,
+    "stream_hourly_peaks": ROLLUP_ENTRY_HOURLY_PEAK_SQL,
+    "stream_late_events": ROLLUP_ENTRY_HOURLY_SQL,
+    "stream_partner_entries": ROLLUP_PARTNER_ENTRIES_SQL,
+    "stream_evict_10s_state": _STATE_10S,
+    "stream_evict_hourly_state": _STATE_HOURLY,
+    "stream_aggregation_restartable": RUN_AGGREGATION_CYCLE_SQL,
+})
