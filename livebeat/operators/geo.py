@@ -41,7 +41,7 @@ def build_ip_ranges(blocks: DataFrame) -> DataFrame:
             .withColumn("next_start", next_in_prefix)
             .join(F.broadcast(firsts), "prefix8", "left")
             .withColumn("ip_to", F.coalesce("next_start", "next_prefix_start", F.lit(IPV4_END)).cast("long"))
-            .select(*RANGE_COLUMNS))
+            .select(*[c for c in RANGE_COLUMNS if c in with_prefix.columns or c == "ip_to"]))
 
 
 def ranges_by_prefix(ranges: DataFrame) -> DataFrame:

@@ -138,11 +138,10 @@ class RollupStore:
             return 0
         stored = self._stored_in_hours(name, hours)
         if stored is None:
-            merged = delta.select(*keys, *MEASURES)
+            stored = self.spark.createDataFrame([], delta.select(*keys, *MEASURES).schema)
             if written_at is not None:
-                merged = merged.withColumn("written_at", F.lit(written_at).cast("timestamp"))
-        else:
-            merged = merge_add(stored, delta, keys, written_at)
+                stored = stored.withColumn("written_at", F.lit(None).cast("timestamp"))
+        merged = merge_add(stored, delta, keys, written_at)
         self.write_hours(name, merged.checkpoint())
         return len(hours)
 

@@ -379,3 +379,19 @@ ORACLE_SQL.update({
     "stream_evict_hourly_state": _STATE_HOURLY,
     "stream_aggregation_restartable": RUN_AGGREGATION_CYCLE_SQL,
 })
+
+BUILD_IP_RANGES_SQL = """
+SELECT ip_from, coalesce(lead(ip_from) OVER (ORDER BY ip_from), 4294967296) AS ip_to, country_code, country_name,
+       region, city, latitude, longitude, zip_code, time_zone
+FROM ip_blocks"""
+DERIVE_CITY_COORDINATES_SQL = """
+SELECT country_name AS country, city, round(arg_min(latitude, ip_from), 4) AS latitude,
+       round(arg_min(longitude, ip_from), 4) AS longitude
+FROM ip_blocks WHERE country_name IS NOT NULL AND city IS NOT NULL GROUP BY 1, 2"""
+LOAD_COUNTRY_COORDINATES_SQL = "SELECT DISTINCT country, latitude, longitude FROM country_coords"
+
+ORACLE_SQL.update({
+    "build_ip_ranges": BUILD_IP_RANGES_SQL,
+    "derive_city_coordinates": DERIVE_CITY_COORDINATES_SQL,
+    "load_country_coordinates": LOAD_COUNTRY_COORDINATES_SQL,
+})
