@@ -15,4 +15,5 @@ def form_decode(text: Column) -> Column:
 
     Invalid UTF-8 byte sequences decode to U+FFFD.
     """
-    return F.when(~has_bad_escape(text), F.try_url_decode(text))
+    plain = ~text.contains("%") & ~text.contains("+")
+    return F.when(plain, text).when(~has_bad_escape(text), F.try_url_decode(text))

@@ -207,6 +207,8 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     """One row per (file_id, line_no): repeated rows are copies of one line.
 
     Applied after parsing and projection, so the shuffle moves narrow parsed
-    rows instead of raw text.
+    rows instead of raw text. Deduplicating by key (not by whole row) also
+    keeps filters on parsed columns above the dedup: pushed below it, Catalyst
+    would inline the parsing expressions into the predicate.
     """
     return df.dropDuplicates(["file_id", "line_no"])

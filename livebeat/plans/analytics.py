@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from livebeat.functions import floor_hour, ipv4_number, ratio
 from livebeat.operators import rollups as R
-from livebeat.plans.ingest import source_events
+from livebeat.plans.ingest import source_events, stored_events
 
 # Relative standard deviation of the distinct-address sketch.
 UNIQUE_VIEWERS_RSD = 0.01
@@ -20,7 +20,7 @@ def _day(ts):
 
 def entry_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per broadcast and UTC day: indicators and peak ten-second audiences."""
-    rows = R.entry_10s(source_events(spark, source_dir))
+    rows = R.entry_10s(stored_events(spark, source_dir))
     daily = rows.groupBy("entry_id", _day(F.col("event_time"))).agg(
         *R.measure_sums(),
         F.max("alive").cast("long").alias("peak_audience"),

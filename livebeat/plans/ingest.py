@@ -81,13 +81,17 @@ def write_events(events: DataFrame, path: str, mode: str = "overwrite") -> None:
      .write.mode(mode).partitionBy("hour").parquet(path))
 
 
-def run_ingest(spark: SparkSession, source_dir: str, out_dir: str) -> dict[str, str]:
+def run_ingest(spark: SparkSession, source_dir: str, out_dir: str, rejects: bool = True) -> dict[str, str]:
     """Parse ``log_lines`` once, writing the events table (by hour) and the
     quarantine table (by reason). Fails on a repeated block start."""
     ranges = build_ip_ranges(read_ip_blocks(spark, source_dir))
-    parsed = parsed_distinct_lines(read_log_lines(spark, source_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    paths = {"events": f"{out_dir}/events", "rejects": f"{out_dir}/rejects"}
+    parsed = parsed_distinct_lines(read_log_lines(spark, source_dir))
+    if not rejects:
+        write_events(events_from_parsed(parsed, ranges), paths["events"])
+        return paths
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        paths = {"events": f"{out_dir}/events", "rejects": f"{out_dir}/rejects"}
         write_events(events_from_parsed(parsed, ranges), paths["events"])
         rejects_from_parsed(parsed).write.mode("overwrite").partitionBy("reason").parquet(paths["rejects"])
     finally:
@@ -103,6 +107,16 @@ def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*REJECT_COLUMNS)
 
 
+def stored_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events of ``log_lines`` parsed once and stored in a fresh run folder.
+
+    Queries that read events more than once use this instead of re-parsing
+    the raw lines for every branch of their plan.
+    """
+    paths = run_ingest(spark, source_dir, run_folder(spark, "events"), rejects=False)
+    return read_events(spark, paths["events"])
+
+
 def logs_to_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the ingest job into a fresh folder and return the stored events."""
     paths = run_ingest(spark, source_dir, run_folder(spark, "ingest"))

@@ -15,7 +15,7 @@ from livebeat.functions import epoch_seconds, floor10_seconds
 from livebeat.operators import rollups as R
 from livebeat.operators.geo import derive_city_coordinates
 from livebeat.operators.paging import page, with_count
-from livebeat.plans.ingest import source_events
+from livebeat.plans.ingest import source_events, stored_events
 from livebeat.sources.geo import read_country_coordinates, read_ip_blocks
 
 # Orders accepted by the geo timeline; anything else sorts by time.
@@ -26,7 +26,10 @@ REGISTRY_TTL_HOURS = 37
 Entries = Sequence[str] | DataFrame
 
 
-def for_entries(df: DataFrame, entries: Entries) -> DataFrame:
+def for_entries(df: DataFrame, entries: Entries | None) -> DataFrame:
+    """Rows of the listed entries; ``None`` means every entry."""
+    if entries is None:
+        return df
     if isinstance(entries, DataFrame):
         return df.join(entries.select("entry_id").distinct(), "entry_id", "left_semi")
     return df.where(F.col("entry_id").isin(list(entries)))
@@ -80,10 +83,13 @@ def partner_total_live(entry_10s: DataFrame, entries: Entries, from_s: int, to_s
     return R.indicators(sums)
 
 
-def partner_total_past(partner_hourly: DataFrame, partners: Sequence[int] | DataFrame,
+def partner_total_past(partner_hourly: DataFrame, partners: Sequence[int] | DataFrame | None,
                        from_s: int, to_s: int) -> DataFrame:
-    """An account's total over hours ``from < h <= to``; no row when nothing matches."""
-    if isinstance(partners, DataFrame):
+    """An account's total over hours ``from < h <= to``; no row when nothing
+    matches. ``partners`` None reports every account."""
+    if partners is None:
+        rows = partner_hourly
+    elif isinstance(partners, DataFrame):
         rows = partner_hourly.join(partners.select("partner_id").distinct(), "partner_id", "left_semi")
     else:
         rows = partner_hourly.where(F.col("partner_id").isin(list(partners)))
@@ -169,37 +175,34 @@ ALL_FROM = 1
 ALL_TO = 4102444800  # 2100-01-01 00:00:00 UTC
 
 
-def _all_entries(events: DataFrame) -> DataFrame:
-    return events.select("entry_id").distinct()
-
+ALL_ENTRIES = None
 
 def report_entry_total_live(spark: SparkSession, source_dir: str) -> DataFrame:
-    events = source_events(spark, source_dir)
+    events = stored_events(spark, source_dir)
     e10 = R.entry_10s(events)
-    return entry_total(e10, R.hourly_peaks(e10), _all_entries(events), ALL_FROM, ALL_TO)
+    return entry_total(e10, R.hourly_peaks(e10), ALL_ENTRIES, ALL_FROM, ALL_TO)
 
 
 def report_entry_total_past(spark: SparkSession, source_dir: str) -> DataFrame:
-    events = source_events(spark, source_dir)
+    events = stored_events(spark, source_dir)
     return entry_total(R.entry_hourly(events), R.hourly_peaks(R.entry_10s(events)),
-                       _all_entries(events), ALL_FROM, ALL_TO)
+                       ALL_ENTRIES, ALL_FROM, ALL_TO)
 
 
 def report_partner_total_live(spark: SparkSession, source_dir: str) -> DataFrame:
     events = source_events(spark, source_dir)
-    return partner_total_live(R.entry_10s(events), _all_entries(events), ALL_FROM, ALL_TO)
+    return partner_total_live(R.entry_10s(events), ALL_ENTRIES, ALL_FROM, ALL_TO)
 
 
 def report_partner_total_past(spark: SparkSession, source_dir: str) -> DataFrame:
     """The past total of every account (one report per partner)."""
     events = source_events(spark, source_dir)
-    hourly = R.partner_hourly(events)
-    return partner_total_past(hourly, hourly.select("partner_id"), ALL_FROM, ALL_TO)
+    return partner_total_past(R.partner_hourly(events), None, ALL_FROM, ALL_TO)
 
 
 def report_entry_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     events = source_events(spark, source_dir)
-    return entry_timeline(R.entry_10s(events), _all_entries(events), ALL_FROM, ALL_TO)
+    return entry_timeline(R.entry_10s(events), ALL_ENTRIES, ALL_FROM, ALL_TO)
 
 
 def report_entry_timeline_string(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -210,18 +213,18 @@ def report_entry_geo_timeline(spark: SparkSession, source_dir: str) -> DataFrame
     events = source_events(spark, source_dir)
     cities = derive_city_coordinates(read_ip_blocks(spark, source_dir))
     return entry_geo_timeline(R.location_10s(events), read_country_coordinates(spark, source_dir), cities,
-                              _all_entries(events), ALL_FROM, ALL_TO, order_by="-audience")
+                              ALL_ENTRIES, ALL_FROM, ALL_TO, order_by="-audience")
 
 
 def report_referrer_total(spark: SparkSession, source_dir: str) -> DataFrame:
     events = source_events(spark, source_dir)
-    return referrer_total(R.referrer_hourly(events), _all_entries(events), ALL_FROM, ALL_TO)
+    return referrer_total(R.referrer_hourly(events), ALL_ENTRIES, ALL_FROM, ALL_TO)
 
 
 def report_live_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live entries of the account with the most events, as of one hour after
     the latest stored hour. Both arguments are derived by Spark."""
-    events = source_events(spark, source_dir)
+    events = stored_events(spark, source_dir)
     registry = R.partner_entries(events)
     busiest = (events.groupBy("partner_id").count()
                .orderBy(F.desc("count"), F.asc("partner_id")).limit(1)
@@ -235,4 +238,4 @@ def report_live_entries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def range_peaks_query(spark: SparkSession, source_dir: str) -> DataFrame:
     events = source_events(spark, source_dir)
-    return range_peaks(R.hourly_peaks(R.entry_10s(events)), _all_entries(events), ALL_FROM, ALL_TO)
+    return range_peaks(R.hourly_peaks(R.entry_10s(events)), ALL_ENTRIES, ALL_FROM, ALL_TO)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from livebeat.functions import epoch_seconds, floor10_seconds, ratio
 from livebeat.operators import rollups as R
 from livebeat.operators.geo import derive_city_coordinates
-from livebeat.plans.ingest import source_events
+from livebeat.plans.ingest import stored_events
 from livebeat.plans.reports import ORDER_BY_METRIC, REGISTRY_TTL_HOURS
 from livebeat.session import run_folder
 from livebeat.sources.geo import read_country_coordinates, read_ip_blocks
@@ -208,7 +208,7 @@ def answer(requests: DataFrame, tables: dict[str, DataFrame], countries: DataFra
 
 def answer_report_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Answer the received requests from rollups built over the logs."""
-    events = source_events(spark, source_dir)
+    events = stored_events(spark, source_dir)
     e10 = R.entry_10s(events)
     tables = {
         "entry_10s": e10, "entry_hourly": R.entry_hourly(events), "location_10s": R.location_10s(events),
