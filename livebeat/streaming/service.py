@@ -118,7 +118,7 @@ class AggregationService:
             write_delta(self.store, name, build(events), batch_id)
             compact_deltas(self.store, name, ROLLUP_KEYS[name], touched)
         merged = self._in_hours(self.store.read("entry_10s"), touched)
-        self.store.write_hours("entry_hourly_peak", R.hourly_peaks(merged).checkpoint())
+        self.store.write_hours("entry_hourly_peak", R.hourly_peaks(merged))
         return touched
 
     @staticmethod
