@@ -19,6 +19,7 @@ runs one aggregation cycle per micro-batch:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -91,9 +92,11 @@ class AggregationService:
             stored_events = self.spark.read.parquet(f"{self.sink('events')}/batch_id={batch_id}")
             if stored_events.limit(1).count() == 0:
                 return
-            hours = self._update_rollups(stored_events, batch_id)
-            self._update_registry(stored_events)
             latest = parsed.where(F.col("reason").isNull()).agg(F.max("log_time")).first()[0]
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                registry = pool.submit(self._update_registry, stored_events)
+                hours = self._update_rollups(stored_events, batch_id)
+                registry.result()
             self._update_state(stored_events, hours, self.clock(latest))
         finally:
             parsed.unpersist()
@@ -114,9 +117,15 @@ class AggregationService:
         """Keep each rollup's delta, recompute the touched hours from all their
         deltas, and refresh those hours' peaks. Returns the touched hours."""
         touched = [r[0] for r in events.select(F.date_format("event_time", "yyyyMMddHH")).distinct().collect()]
-        for name, build in DELTA_TABLES.items():
-            write_delta(self.store, name, build(events), batch_id)
+
+        def refresh(name: str) -> None:
+            write_delta(self.store, name, DELTA_TABLES[name](events), batch_id)
             compact_deltas(self.store, name, ROLLUP_KEYS[name], touched)
+
+        # The five tables are independent: their jobs run side by side.
+        with ThreadPoolExecutor(max_workers=len(DELTA_TABLES)) as pool:
+            for done in [pool.submit(refresh, name) for name in DELTA_TABLES]:
+                done.result()
         merged = self._in_hours(self.store.read("entry_10s"), touched)
         self.store.write_hours("entry_hourly_peak", R.hourly_peaks(merged))
         return touched
@@ -149,7 +158,8 @@ class AggregationService:
         forget buckets older than the horizons."""
         cut_10s = now.replace(second=0, microsecond=0) - timedelta(minutes=self.horizons.ten_second_minutes)
         cut_hour = now.replace(minute=0, second=0, microsecond=0) - timedelta(hours=self.horizons.hourly_hours)
-        for name, cut in (("entry_10s", cut_10s), ("entry_hourly", cut_hour)):
+
+        def refresh(name: str, cut: datetime) -> None:
             keys = ROLLUP_KEYS[name]
             touched = events.select(R.bucket("10s" if name.endswith("_10s") else "hour").alias("event_time"),
                                     "entry_id").distinct()
@@ -160,6 +170,10 @@ class AggregationService:
             state.where(F.col("event_time") >= F.lit(cut).cast("timestamp")).checkpoint() \
                 .write.mode("overwrite").parquet(path)
 
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for done in [pool.submit(refresh, "entry_10s", cut_10s), pool.submit(refresh, "entry_hourly", cut_hour)]:
+                done.result()
+
     # -- results
     def table(self, name: str) -> DataFrame:
         return self.store.read(name)
