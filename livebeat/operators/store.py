@@ -123,6 +123,9 @@ class RollupStore:
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> int:
         """Replace stored rows by key with ``rows``; returns the hours rewritten."""
+        if not self.exists(name):
+            self.write_hours(name, rows)
+            return -1
         hours = self._touched_hours(rows)
         if not hours:
             return 0
@@ -147,6 +150,9 @@ class RollupStore:
 
     def raise_max(self, name: str, rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> int:
         """Keep, per key, the larger of the stored and new values."""
+        if not self.exists(name):
+            self.write_hours(name, rows.select(*keys, *values))
+            return -1
         hours = self._touched_hours(rows)
         if not hours:
             return 0

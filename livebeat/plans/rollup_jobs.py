@@ -7,6 +7,8 @@ from the merged ten-second totals, and the partner registry.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from livebeat.operators import rollups as R
@@ -96,11 +98,17 @@ def store_cycle(store: RollupStore, events: DataFrame) -> bool:
     """
     if events.limit(1).count() == 0:
         return False
-    for name, rows in cycle_tables(events).items():
+
+    def save(name: str, rows: DataFrame) -> None:
         if name == "partner_entries":
             store_registry(store, rows)
         else:
             store.upsert(name, rows, ROLLUP_KEYS[name])
+
+    # The seven tables are independent: their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(ROLLUP_KEYS)) as pool:
+        for done in [pool.submit(save, name, rows) for name, rows in cycle_tables(events).items()]:
+            done.result()
     return True
 
 
@@ -110,9 +118,11 @@ def store_registry(store: RollupStore, rows: DataFrame) -> None:
     The registry holds one row per pair, so it is rewritten whole.
     """
     path = store.path("partner_entries")
-    old = store.spark.read.parquet(path) if store.exists("partner_entries") else None
-    merged = rows if old is None else (old.unionByName(rows).groupBy("partner_id", "entry_id")
-                                       .agg(F.max("event_time").alias("event_time")))
+    if not store.exists("partner_entries"):
+        rows.write.mode("overwrite").parquet(path)
+        return
+    merged = (store.spark.read.parquet(path).unionByName(rows).groupBy("partner_id", "entry_id")
+              .agg(F.max("event_time").alias("event_time")))
     merged.checkpoint().write.mode("overwrite").parquet(path)
 
 
