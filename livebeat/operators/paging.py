@@ -19,7 +19,6 @@ def page(df: DataFrame, order: list[Column], size: int | None, index: int | None
 def with_count(df: DataFrame, counted: DataFrame, name: str = "total_count") -> DataFrame:
     """Attach the row count of ``counted`` to every row of ``df``.
 
-    The count is one aggregated row joined by broadcast; it keeps row order.
+    The count is a scalar subquery, computed once and read as a constant.
     """
-    total = counted.agg(F.count(F.lit(1)).alias(name))
-    return df.crossJoin(F.broadcast(total))
+    return df.withColumn(name, counted.agg(F.count(F.lit(1))).scalar())

@@ -210,14 +210,14 @@ def report_entry_timeline_string(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def report_entry_geo_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
-    events = source_events(spark, source_dir)
+    events = stored_events(spark, source_dir)
     cities = derive_city_coordinates(read_ip_blocks(spark, source_dir))
     return entry_geo_timeline(R.location_10s(events), read_country_coordinates(spark, source_dir), cities,
                               ALL_ENTRIES, ALL_FROM, ALL_TO, order_by="-audience")
 
 
 def report_referrer_total(spark: SparkSession, source_dir: str) -> DataFrame:
-    events = source_events(spark, source_dir)
+    events = stored_events(spark, source_dir)
     return referrer_total(R.referrer_hourly(events), ALL_ENTRIES, ALL_FROM, ALL_TO)
 
 
@@ -227,13 +227,9 @@ def report_live_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     events = stored_events(spark, source_dir)
     registry = R.partner_entries(events)
     busiest = (events.groupBy("partner_id").count()
-               .orderBy(F.desc("count"), F.asc("partner_id")).limit(1)
-               .select(F.col("partner_id").alias("p")))
-    now = registry.agg((F.max(epoch_seconds(F.col("event_time"))) + 3600).alias("now"))
-    chosen = registry.crossJoin(F.broadcast(busiest)).crossJoin(F.broadcast(now))
-    return (chosen.where((F.col("partner_id") == F.col("p"))
-                         & (epoch_seconds(F.col("event_time")) > F.col("now") - REGISTRY_TTL_HOURS * 3600))
-            .select("entry_id").orderBy("entry_id"))
+               .orderBy(F.desc("count"), F.asc("partner_id")).limit(1).select("partner_id").scalar())
+    now = registry.agg(F.max(epoch_seconds(F.col("event_time"))) + 3600).scalar()
+    return live_entries(registry, busiest, now)
 
 
 def range_peaks_query(spark: SparkSession, source_dir: str) -> DataFrame:
