@@ -114,9 +114,26 @@ def with_params_map(df: DataFrame) -> DataFrame:
     return df.withColumn("params", pairs_to_map(F.col("pairs")))
 
 
+# The parameters a beacon's fields are read from, and the column each lands in.
+FIELD_KEYS = {ENTRY_KEY: "p_entry", PARTNER_KEY: "p_partner", BUFFER_KEY: "p_buffer",
+              BITRATE_KEY: "p_bitrate", REFERRER_KEY: "p_referrer", INDEX_KEY: "p_index",
+              TYPE_KEY: "p_type", START_KEY: "p_start"}
+
+
+def with_fields_text(df: DataFrame) -> DataFrame:
+    """Add the last value of each field parameter (one pass over the pairs)."""
+    start = F.struct(*[F.lit(None).cast("string").alias(c) for c in FIELD_KEYS.values()])
+
+    def step(acc: Column, kv: Column) -> Column:
+        return F.struct(*[F.when(kv["k"] == F.lit(key), kv["v"]).otherwise(acc[c]).alias(c)
+                          for key, c in FIELD_KEYS.items()])
+
+    return df.withColumn("_fields", F.aggregate(F.col("pairs"), start, step))
+
+
 def _param(key: str, default: str | None = None) -> Column:
     """The last value given for ``key``, or ``default``."""
-    value = F.try_element_at(F.filter(F.col("pairs"), lambda kv: kv["k"] == F.lit(key)), F.lit(-1))["v"]
+    value = F.col("_fields")[FIELD_KEYS[key]]
     return value if default is None else F.coalesce(value, F.lit(default))
 
 
@@ -147,7 +164,7 @@ def beacon_fields(df: DataFrame) -> DataFrame:
     def flag(cond: Column) -> Column:
         return F.when(ok & cond, F.lit(1)).otherwise(F.lit(0)).cast("long")
 
-    return (df
+    return (df.transform(with_fields_text)
             .withColumn("entry_id", _param(ENTRY_KEY, ENTRY_DEFAULT))
             .withColumn("partner_id", F.when(bad_partner, F.lit(0)).otherwise(partner))
             .withColumn("buffer_time", F.when(bad_buffer, F.lit(0.0)).otherwise(buffer))
