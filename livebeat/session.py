@@ -42,6 +42,9 @@ def storage_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+    if not spark.sparkContext.getCheckpointDir():
+        # DataFrame.checkpoint() writes to the context's folder: use the same one.
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
