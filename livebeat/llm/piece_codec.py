@@ -119,7 +119,10 @@ class PieceCodec:
         return text.removeprefix(" ")
 
 
-codec = lru_cache(maxsize=2)(PieceCodec)
+@lru_cache(maxsize=2)
+def codec(path: str) -> PieceCodec:
+    """The codec of a vocabulary file, kept by each worker."""
+    return PieceCodec(path)
 
 
 def encode_pieces(text: Column, model: str) -> Column:
