@@ -127,6 +127,8 @@ def links(fingerprints: DataFrame, budget: int = MOST_BITS) -> DataFrame:
                 sizes = np.diff(np.append(starts, len(own)))
                 # Subtrees of one fingerprint have no pairs.
                 own, sizes = own[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+                if not len(own):
+                    continue
                 starts = np.cumsum(sizes) - sizes
                 label = smallest_reachable(len(own), *close_pairs(own, starts, tops[number], budget))
                 found = np.flatnonzero(label != np.arange(len(own)))
