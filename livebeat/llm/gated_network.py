@@ -16,7 +16,7 @@ HIDDEN = 16
 CLASS_WORDS = 64
 LANES = 1024
 LEARNING_LANES = 512
-WINDOW = 24
+WINDOW = 32
 LEARNING_RATE = 0.03
 
 
@@ -55,7 +55,9 @@ class Windows:
 
     @staticmethod
     def of(texts: list[np.ndarray], lanes: int = LANES) -> Windows:
-        queues = [(0, lane, []) for lane in range(min(lanes, len(texts)))]
+        # A text runs in one lane, so more lanes than this would mostly stand idle.
+        useful = 2 * sum(map(len, texts)) // max(map(len, texts), default=1)
+        queues = [(0, lane, []) for lane in range(min(lanes, len(texts), max(useful, 1)))]
         for number in sorted(range(len(texts)), key=lambda number: -len(texts[number])):
             length, lane, queue = heapq.heappop(queues)
             queue.append(number)

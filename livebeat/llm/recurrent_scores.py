@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from livebeat.llm.common import documents, stored
 from livebeat.llm.gated_network import GatedNetwork
 
-END = ""
+END = b""
 # Words the network knows, and words whose counts every task gets. The counts of
 # all other words are joined in, so these two numbers bound memory, not results.
 NETWORK_WORDS = 2048
@@ -37,18 +37,23 @@ SCORED = ("row long, doc_id long, held_out boolean, n_tokens long, n_known long,
           "network_log double, n_rare long, rare_log double, others array<string>")
 
 
-def tokens(text: str | None) -> list[str]:
-    """Words of a text with A to Z in lower case, then one end mark."""
-    return [*(word.decode() for word in (text or "").encode().lower().split()), END]
+def tokens(text: str | None) -> list[bytes]:
+    """Words of a text in UTF-8 with A to Z in lower case, then one end mark."""
+    words = (text or "").encode().lower().split()
+    words.append(END)
+    return words
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """``word`` and its count ``n`` over all rows of ``texts``; the empty word is the end mark."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = Counter(word for text in batch["text"] for word in tokens(text.as_py()))
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
-                                             names=["word", "n"])
+            found = Counter()
+            for text in batch["text"]:
+                found.update(tokens(text.as_py()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(found), pa.binary()).cast(pa.string()), pa.array(list(found.values()), pa.int64())],
+                names=["word", "n"])
 
     return texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -57,7 +62,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 class Vocabulary:
     """The most frequent words, numbered by rank with the end mark first."""
 
-    numbers: dict[str, int]
+    numbers: dict[bytes, int]
     counts: np.ndarray
     total: int
     distinct: int
@@ -73,10 +78,10 @@ class Vocabulary:
             if most < 0:
                 break
             least = row["step"]
-        frequent = counts.filter((step >= least if least is not None else F.lit(False)) | (F.col("word") == END)).toPandas()
-        frequent["other"] = frequent["word"] != END
+        frequent = counts.filter((step >= least if least is not None else F.lit(False)) | (F.col("word") == "")).toPandas()
+        frequent["other"] = frequent["word"] != ""
         frequent = frequent.sort_values(["other", "n", "word"], ascending=[True, False, True])
-        words, numbers = list(frequent["word"]), frequent["n"].to_numpy(np.int64)
+        words, numbers = [word.encode() for word in frequent["word"]], frequent["n"].to_numpy(np.int64)
         if not words:
             words, numbers = [END], np.zeros(1, np.int64)
         return Vocabulary({word: number for number, word in enumerate(words)}, numbers, total, distinct)
@@ -91,7 +96,7 @@ class Vocabulary:
         own = self.counts[:self.network_words]
         return np.append(own, self.total - own.sum())
 
-    def ranks(self, words: list[str]) -> np.ndarray:
+    def ranks(self, words: list[bytes]) -> np.ndarray:
         """Numbers of words, -1 for those not shared."""
         return np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
 
@@ -107,9 +112,12 @@ def learn(texts: DataFrame, vocabulary: Vocabulary) -> GatedNetwork:
     """
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
     network = GatedNetwork.fresh(vocabulary.network_counts)
-    first = texts.select("text").orderBy(F.xxhash64("text"), "text").limit(FIRST_TEXTS).collect()
-    if not first:
+    # Only hashes are sorted; then the texts up to the last chosen hash are fetched.
+    key = F.xxhash64("text")
+    last = texts.select(key.alias("key")).distinct().orderBy("key").limit(FIRST_TEXTS).agg(F.max("key")).first()[0]
+    if last is None:
         return network
+    first = texts.filter(key <= last).groupBy(key).agg(F.min("text").alias("text")).orderBy("text").collect()
     network.learn([vocabulary.network_numbers(vocabulary.ranks(tokens(row["text"]))) for row in first], FIRST_LANES)
     shapes = [(name, value.shape) for name, value in network.weights.items()]
     start = texts.sparkSession.sparkContext.broadcast(network.weights)
@@ -175,7 +183,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 rare = shared_ranks[shared_ranks >= known.network_words]
                 columns.append((row, doc_id, out, len(words), int((known.counts[shared_ranks] > 0).sum()),
                                 logs[shared_ranks].sum(), 0.0, len(words) - len(shared_ranks) + len(rare),
-                                logs[rare].sum(), [words[place] for place in np.flatnonzero(ranks < 0)]))
+                                logs[rare].sum(), [words[place].decode() for place in np.flatnonzero(ranks < 0)]))
                 row += 1
             if not texts:
                 continue
