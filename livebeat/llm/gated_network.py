@@ -196,7 +196,9 @@ class GatedNetwork:
             through = given[step].copy()
             through[:, 2 * size:] *= reset
             slopes["recurrent"] += state.T @ through
-            later = np.where((before[:, step] < 0)[:, None], 0, error * keep + through @ recurrent.T)
+            later = through @ recurrent.T
+            later += error * keep
+            later[before[:, step] < 0] = 0
         flat, rows = before.T.ravel(), given.reshape(-1, 3 * size)
         order = np.argsort(flat, kind="stable")
         used, first = np.unique(flat[order], return_index=True)

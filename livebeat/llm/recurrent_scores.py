@@ -105,15 +105,15 @@ class Vocabulary:
 
 
 def learn(texts: DataFrame, vocabulary: Vocabulary) -> GatedNetwork:
-    """Learn the network from every row of ``texts``.
+    """Learn the network from every row of ``texts`` (doc_id, text).
 
     A bounded first sample gives common weights. From there each task learns on
     from its own texts, and the results are averaged by their token counts.
     """
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
     network = GatedNetwork.fresh(vocabulary.network_counts)
-    # Only hashes are sorted; then the texts up to the last chosen hash are fetched.
-    key = F.xxhash64("text")
+    # Only hashes of ids are sorted; then the texts up to the last chosen one are fetched.
+    key = F.xxhash64("doc_id")
     last = texts.select(key.alias("key")).distinct().orderBy("key").limit(FIRST_TEXTS).agg(F.max("key")).first()[0]
     if last is None:
         return network

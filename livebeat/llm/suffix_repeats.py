@@ -224,9 +224,11 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         return pa.array([without_repeats(text.as_py(), spans.as_py()) for text, spans in zip(texts, repeats)],
                         pa.string())
 
-    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
-    found = with_repeats(docs.select(row, "text", F.xxhash64("text").alias("text_key")))
-    return found.select(F.col("row").withField("text", cut("text", "repeats")).alias("row")).select("row.*")
+    # The text travels once, beside the other columns.
+    others = F.struct(F.lit(0).alias("no text"), *[F.col(f"`{name}`") for name in docs.columns if name != "text"])
+    found = with_repeats(docs.select(others.alias("others"), "text", F.xxhash64("text").alias("text_key"))) \
+        .select("others", cut("text", "repeats").alias("text"))
+    return found.select(*["text" if name == "text" else F.col(f"others.`{name}`") for name in docs.columns])
 
 
 def kept_words_digest(text: Column, repeats: Column) -> Column:
