@@ -2,9 +2,10 @@
 
 from pyspark.sql import Column, functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-IPV4_TEXT = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"
+# ``\z`` ends a text; ``$`` would also match before a last newline.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+IPV4_TEXT = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z"
 
 
 def strict_int(text: Column, type_name: str = "int") -> Column:

@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 from livebeat.functions import floor_hour, ratio
 from livebeat.schemas import LONG_MEASURES, MEASURES
 
-# Buffering seconds are summed as exact decimals, so the total does not depend
-# on the order rows are added in.
-BUFFER_DECIMAL = "decimal(38,9)"
+# Buffering seconds are summed as decimals of this type, so the total does not
+# depend on the order rows are added in.
+BUFFER_DECIMAL = "decimal(38,17)"
+# Larger values could overflow the decimal sum of a trillion rows.
+BUFFER_DECIMAL_LIMIT = 1e9
+
 
 def bucket(grain: str, ts: Column | None = None) -> Column:
     """The grain's bucket start of ``ts`` (default ``event_time``)."""
@@ -30,10 +33,22 @@ def bucket(grain: str, ts: Column | None = None) -> Column:
     raise ValueError(f"unknown grain {grain!r}")
 
 
+def buffer_sum() -> Column:
+    """Sum of ``buffer_time``: decimals exactly, plus what no decimal holds as doubles.
+
+    No finite value is lost: very large ones, and digits past the decimal's last
+    place, go into the second sum.
+    """
+    value = F.col("buffer_time")
+    exact = F.when(F.abs(value) < BUFFER_DECIMAL_LIMIT, value.try_cast(BUFFER_DECIMAL))
+    rest = value - F.coalesce(exact.cast("double"), F.lit(0.0))
+    return (F.sum(rest) + F.coalesce(F.sum(exact).cast("double"), F.lit(0.0))).alias("buffer_time")
+
+
 def measure_sums() -> list[Column]:
     """Sums of the six measures, buffering summed exactly."""
     sums = [F.sum(m).cast("long").alias(m) for m in LONG_MEASURES]
-    sums.append(F.sum(F.col("buffer_time").try_cast(BUFFER_DECIMAL)).cast("double").alias("buffer_time"))
+    sums.append(buffer_sum())
     return sums
 
 

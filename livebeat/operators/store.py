@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from livebeat.schemas import LONG_MEASURES, MEASURES
-from livebeat.operators.rollups import BUFFER_DECIMAL
+from livebeat.operators.rollups import buffer_sum
 
 PARTITION = "hour"  # yyyyMMddHH text of the event_time hour
 
@@ -65,7 +65,7 @@ def merge_add(old: DataFrame, delta: DataFrame, keys: Sequence[str],
         d = d.withColumn("written_at", F.lit(written_at).cast("timestamp"))
     both = o.unionByName(d)
     aggs = [F.sum(m).cast("long").alias(m) for m in LONG_MEASURES]
-    aggs.append(F.sum(F.col("buffer_time").try_cast(BUFFER_DECIMAL)).cast("double").alias("buffer_time"))
+    aggs.append(buffer_sum())
     if has_written:
         aggs.append(F.max(F.when(F.col("_new"), F.col("written_at"))).alias("_w_new"))
         aggs.append(F.max(F.when(~F.col("_new"), F.col("written_at"))).alias("_w_old"))

@@ -59,7 +59,8 @@ def expire_archive(spark: SparkSession, archive_path: str, catalog_path: str, no
     archive and from the catalog; rewrites only the hours that lose files."""
     cutoff = F.lit(now - timedelta(hours=ARCHIVE_TTL_HOURS)).cast("timestamp")
     archive = spark.read.parquet(archive_path)
-    expired = archive.where(F.col("stored_at") <= cutoff).select("file_id", "hour_id")
+    # Fixed before the archive changes, since the catalog is cleaned by it afterwards.
+    expired = archive.where(F.col("stored_at") <= cutoff).select("file_id", "hour_id").checkpoint()
     losing = [r[0] for r in expired.select("hour_id").distinct().collect()]
     if losing:
         kept = archive.where(F.col("hour_id").isin(losing) & (F.col("stored_at") > cutoff)).checkpoint()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from livebeat.functions import floor_hour
 from livebeat.operators.geo import build_ip_ranges, geolocate
 from livebeat.operators.parse import distinct_lines, parse_lines
-from livebeat.schemas import EVENT_COLUMNS
+from livebeat.schemas import EVENT_COLUMNS, STORED_EVENTS, STORED_REJECTS
 from livebeat.session import run_folder
 from livebeat.sources.geo import read_ip_blocks
 from livebeat.sources.tables import read_log_lines
@@ -100,11 +100,11 @@ def run_ingest(spark: SparkSession, source_dir: str, out_dir: str, rejects: bool
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*EVENT_COLUMNS)
+    return spark.read.schema(STORED_EVENTS).parquet(path).select(*EVENT_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*REJECT_COLUMNS)
+    return spark.read.schema(STORED_REJECTS).parquet(path).select(*REJECT_COLUMNS)
 
 
 def stored_events(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -81,13 +81,13 @@ _SUMS_ROW = ("CAST(sum(plays) AS BIGINT) AS plays, CAST(sum(alive) AS BIGINT) AS
 _NULL_SUMS = ("NULL::BIGINT AS plays, NULL::BIGINT AS alive, NULL::BIGINT AS dvr_alive, NULL::BIGINT AS bitrate, "
               "NULL::BIGINT AS bitrate_count, NULL::DOUBLE AS buffer_time")
 RUN_AGGREGATION_CYCLE_SQL = with_events(
-    f"""SELECT 'entry_10s' AS table_name, count(*) AS rows, {_SUMS_ROW} FROM entry_10s
-    UNION ALL SELECT 'entry_hourly', count(*), {_SUMS_ROW} FROM entry_hourly
-    UNION ALL SELECT 'location_10s', count(*), {_SUMS_ROW} FROM (SELECT entry_id, event_time, country, city, {MEASURE_SUMS} FROM events GROUP BY 1, 2, 3, 4)
-    UNION ALL SELECT 'referrer_hourly', count(*), {_SUMS_ROW} FROM (SELECT entry_id, date_trunc('hour', event_time), referrer, {MEASURE_SUMS} FROM events GROUP BY 1, 2, 3)
-    UNION ALL SELECT 'partner_hourly', count(*), {_SUMS_ROW} FROM (SELECT partner_id, date_trunc('hour', event_time), {MEASURE_SUMS} FROM events GROUP BY 1, 2)
-    UNION ALL SELECT 'entry_hourly_peak', count(*), {_NULL_SUMS} FROM peaks
-    UNION ALL SELECT 'partner_entries', count(*), {_NULL_SUMS} FROM (SELECT DISTINCT partner_id, entry_id FROM events)""",
+    f"""SELECT 'rollup_entry_10s' AS table_name, count(*) AS rows, {_SUMS_ROW} FROM entry_10s
+    UNION ALL SELECT 'rollup_entry_hourly', count(*), {_SUMS_ROW} FROM entry_hourly
+    UNION ALL SELECT 'rollup_location_10s', count(*), {_SUMS_ROW} FROM (SELECT entry_id, event_time, country, city, {MEASURE_SUMS} FROM events GROUP BY 1, 2, 3, 4)
+    UNION ALL SELECT 'rollup_referrer_hourly', count(*), {_SUMS_ROW} FROM (SELECT entry_id, date_trunc('hour', event_time), referrer, {MEASURE_SUMS} FROM events GROUP BY 1, 2, 3)
+    UNION ALL SELECT 'rollup_partner_hourly', count(*), {_SUMS_ROW} FROM (SELECT partner_id, date_trunc('hour', event_time), {MEASURE_SUMS} FROM events GROUP BY 1, 2)
+    UNION ALL SELECT 'rollup_entry_hourly_peak', count(*), {_NULL_SUMS} FROM peaks
+    UNION ALL SELECT 'rollup_partner_entries', count(*), {_NULL_SUMS} FROM (SELECT DISTINCT partner_id, entry_id FROM events)""",
     f"{ENTRY_10S_CTE},\n{ENTRY_HOURLY_CTE},\n{PEAKS_CTE}")
 
 ENTRY_DAILY_SUMMARY_SQL = with_events(

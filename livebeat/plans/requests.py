@@ -25,7 +25,7 @@ REPORT_TYPES = ["ENTRY_TOTAL", "PARTNER_TOTAL", "ENTRY_TIME_LINE", "ENTRY_GEO_TI
                 "ENTRY_SYNDICATION_TOTAL", "LIVE_ENTRIES"]
 ENTRY_REPORTS = ["ENTRY_TOTAL", "ENTRY_TIME_LINE", "ENTRY_GEO_TIME_LINE", "ENTRY_SYNDICATION_TOTAL"]
 # Entry id lists: groups of letters, digits or '_', each optionally followed by one comma.
-ENTRY_IDS_TEXT = r"^([A-Za-z0-9_]+,?)*$"
+ENTRY_IDS_TEXT = r"^([A-Za-z0-9_]+,?)*\z"
 
 
 def rejection_reason() -> Column:
@@ -66,8 +66,8 @@ ANSWER_COLUMNS = ["request_id", "report_type", "row_no", "entry_id", "partner_id
 
 
 def _ids(requests: DataFrame) -> DataFrame:
-    """One row per (request, entry id) of the request's list."""
-    return (requests.select("*", F.explode(F.split(F.col("entry_ids"), ",")).alias("entry_id"))
+    """One row per (request, entry id) of the request's list; a repeated id counts once."""
+    return (requests.select("*", F.explode(F.array_distinct(F.split(F.col("entry_ids"), ","))).alias("entry_id"))
             .where(F.col("entry_id") != ""))
 
 

@@ -139,7 +139,7 @@ def summarize(store: RollupStore) -> DataFrame:
         else:
             aggs = [F.lit(None).cast("double" if m == "buffer_time" else "long").alias(m) for m in MEASURES]
         parts.append(table.agg(F.count(F.lit(1)).alias("rows"), *aggs)
-                     .select(F.lit(name).alias("table_name"), "rows",
+                     .select(F.lit(f"rollup_{name}").alias("table_name"), "rows",
                              *[F.col(m).cast("double" if m == "buffer_time" else "long").alias(m) for m in MEASURES]))
     if not parts:
         return spark.createDataFrame([], "table_name string, rows bigint, plays bigint, alive bigint, "

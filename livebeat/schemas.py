@@ -75,3 +75,23 @@ EVENT_COLUMNS = [
     "file_id", "line_no", "event_time", "partner_id", "entry_id", "country", "city",
     "referrer", *MEASURES, "ip", "parse_status",
 ]
+
+# Stored events and rejects; an empty table has no file to take them from.
+STORED_EVENTS = T.StructType([
+    T.StructField("file_id", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("event_time", T.TimestampType()),
+    T.StructField("partner_id", T.IntegerType()),
+    *[T.StructField(name, T.StringType()) for name in ("entry_id", "country", "city", "referrer")],
+    *[T.StructField(name, T.LongType()) for name in LONG_MEASURES],
+    T.StructField("buffer_time", T.DoubleType()),
+    T.StructField("ip", T.StringType()),
+    T.StructField("parse_status", T.StringType()),
+])
+
+STORED_REJECTS = T.StructType([
+    T.StructField("file_id", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])

@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Checkpoints go once nothing reads them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

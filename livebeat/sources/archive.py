@@ -16,24 +16,33 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from livebeat.sources.catalog import hour_id
 
 
+def inflate(blob: bytes) -> tuple[bytes, bool]:
+    """Text of all gzip members of a blob, and whether the last one is complete.
+
+    A damaged member gives what inflates before the damage.
+    """
+    parts, rest = [], blob
+    while rest:
+        inflater = zlib.decompressobj(wbits=31)
+        for start in range(0, len(rest), 1 << 16):
+            try:
+                parts.append(inflater.decompress(rest[start:start + (1 << 16)]))
+            except zlib.error:
+                return b"".join(parts), False
+            if inflater.eof:
+                rest = (inflater.unused_data + rest[start + (1 << 16):]).lstrip(b"\0")
+                break
+        else:
+            return b"".join(parts), False
+    return b"".join(parts), True
+
+
 def gunzip_lines(blob: bytes | None) -> list[str]:
     """Lines of a gzip blob. A stream cut short yields its complete lines only;
     an intact one yields every line (a final newline adds no empty line)."""
     if not blob:
         return []
-    inflater = zlib.decompressobj(wbits=31)
-    try:
-        text = inflater.decompress(blob)
-        intact = inflater.eof
-    except zlib.error:
-        text, intact = b"", False
-        # Recover what inflates before the damage, in small steps.
-        inflater = zlib.decompressobj(wbits=31)
-        for start in range(0, len(blob), 4096):
-            try:
-                text += inflater.decompress(blob[start:start + 4096])
-            except zlib.error:
-                break
+    text, intact = inflate(blob)
     if not intact:
         cut = text.rfind(b"\n")
         text = text[:cut + 1] if cut >= 0 else b""

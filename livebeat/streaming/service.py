@@ -4,7 +4,7 @@ Log files arrive in a folder; a file stream source with a declared schema
 picks each file up once (the checkpoint remembers which), and ``foreachBatch``
 runs one aggregation cycle per micro-batch:
 
-1. Lines of files an earlier batch already loaded are dropped (stream ledger).
+1. Lines an earlier batch already loaded are dropped (stream ledger).
 2. The batch is parsed once; events and rejects go to their sinks, stored
    under the batch id so a re-run batch replaces its own output.
 3. Each measure rollup keeps the batch's delta under (hour, batch id); the
@@ -33,7 +33,7 @@ from livebeat.operators.store import RollupStore, replace_by_key
 from livebeat.plans.ingest import events_from_parsed, parsed_distinct_lines, rejects_from_parsed, write_events
 from livebeat.plans.rollup_jobs import ROLLUP_KEYS
 from livebeat.plans.stored import compact_deltas, write_delta
-from livebeat.schemas import EVENT_COLUMNS, LOG_LINES
+from livebeat.schemas import EVENT_COLUMNS, LOG_LINES, STORED_EVENTS
 
 DELTA_TABLES = {
     "entry_10s": R.entry_10s,
@@ -89,7 +89,8 @@ class AggregationService:
             write_events(events.drop("batch_id"), f"{self.sink('events')}/batch_id={batch_id}")
             (rejects_from_parsed(parsed).write.mode("overwrite")
              .parquet(f"{self.sink('rejects')}/batch_id={batch_id}"))
-            stored_events = self.spark.read.parquet(f"{self.sink('events')}/batch_id={batch_id}")
+            # A batch of rejects alone leaves no file to take a schema from.
+            stored_events = self.spark.read.schema(STORED_EVENTS).parquet(f"{self.sink('events')}/batch_id={batch_id}")
             if stored_events.limit(1).count() == 0:
                 return
             latest = parsed.where(F.col("reason").isNull()).agg(F.max("log_time")).first()[0]
@@ -102,15 +103,15 @@ class AggregationService:
             parsed.unpersist()
 
     def _unseen(self, lines: DataFrame, batch_id: int) -> DataFrame:
-        """Drop lines of files that an earlier batch loaded."""
+        """Drop lines that an earlier batch loaded; later parts of a file stay."""
         ledger = self.sink("ledger")
         if not self._exists(ledger):
             return lines
-        seen = self.spark.read.parquet(ledger).where(F.col("batch_id") < batch_id).select("file_id")
-        return lines.join(seen, "file_id", "left_anti")
+        seen = self.spark.read.parquet(ledger).where(F.col("batch_id") < batch_id).select("file_id", "line_no")
+        return lines.join(seen, ["file_id", "line_no"], "left_anti")
 
     def _record_files(self, parsed: DataFrame, batch_id: int) -> None:
-        (parsed.select("file_id").distinct()
+        (parsed.select("file_id", "line_no")
          .write.mode("overwrite").parquet(f"{self.sink('ledger')}/batch_id={batch_id}"))
 
     def _update_rollups(self, events: DataFrame, batch_id: int) -> list[str]:
