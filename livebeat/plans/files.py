@@ -54,37 +54,40 @@ def replay_archived_files(spark: SparkSession, source_dir: str, ids: DataFrame |
     return replay_archive(read_table(spark, source_dir, "log_archive"), ids)
 
 
+def _rewrite_hours(table: DataFrame, path: str, hours: list) -> None:
+    """Replace the given hours of a table stored by ``hour_id``; hours without rows become empty."""
+    table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour_id").parquet(path)
+    for hour in set(hours) - {row[0] for row in table.select("hour_id").distinct().collect()}:
+        name = hour.strftime("%Y-%m-%d %H%%3A%M%%3A%S") if hour else "__HIVE_DEFAULT_PARTITION__"
+        table.limit(0).drop("hour_id").write.mode("overwrite").parquet(f"{path}/hour_id={name}")
+
+
 def expire_archive(spark: SparkSession, archive_path: str, catalog_path: str, now: datetime) -> DataFrame:
     """Drop archived files stored three hours or more before ``now``, from the
     archive and from the catalog; rewrites only the hours that lose files."""
     cutoff = F.lit(now - timedelta(hours=ARCHIVE_TTL_HOURS)).cast("timestamp")
-    archive = spark.read.parquet(archive_path)
+    archive, catalog = spark.read.parquet(archive_path), spark.read.parquet(catalog_path)
     # Fixed before the archive changes, since the catalog is cleaned by it afterwards.
-    expired = archive.where(F.col("stored_at") <= cutoff).select("file_id", "hour_id").checkpoint()
-    losing = [r[0] for r in expired.select("hour_id").distinct().collect()]
-    if losing:
-        kept = archive.where(F.col("hour_id").isin(losing) & (F.col("stored_at") > cutoff)).checkpoint()
-        kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("hour_id").parquet(archive_path)
-        emptied = set(losing) - {r[0] for r in kept.select("hour_id").distinct().collect()}
-        for hour in emptied:
-            kept.limit(0).drop("hour_id").write.mode("overwrite").parquet(
-                f"{archive_path}/hour_id={hour.strftime('%Y-%m-%d %H%%3A%M%%3A%S')}")
-        catalog = spark.read.parquet(catalog_path)
-        cat_kept = (catalog.where(F.col("hour_id").isin(losing))
-                    .join(expired.select("file_id"), "file_id", "left_anti").checkpoint())
-        cat_kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("hour_id").parquet(catalog_path)
-    return spark.read.parquet(archive_path).select("file_id", "stored_at")
+    # A file without a store time counts as expired.
+    fresh = F.coalesce(F.col("stored_at") > cutoff, F.lit(False))
+    expired = archive.where(~fresh).select("file_id", "hour_id").checkpoint()
+    hours = [row[0] for row in expired.select("hour_id").distinct().collect()]
+    if hours:
+        losing = F.col("hour_id").isin([hour for hour in hours if hour]) | F.lit(None in hours) & F.col("hour_id").isNull()
+        _rewrite_hours(archive.where(losing & fresh).checkpoint(), archive_path, hours)
+        _rewrite_hours(catalog.where(losing).join(expired.select("file_id"), "file_id", "left_anti")
+                       .select(*catalog.columns).checkpoint(), catalog_path, hours)
+    return spark.read.schema(archive.schema).parquet(archive_path).select("file_id", "stored_at")
 
 
 def expire_archived_logs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Archive the input's archived files, then expire them as of the latest store time."""
+    """Archive the input's archived files, then expire the older half of the time they span."""
     folder = run_folder(spark, "archive")
     archive = read_table(spark, source_dir, "log_archive").withColumn("hour_id", hour_id(F.col("file_id")))
     archive.write.partitionBy("hour_id").parquet(f"{folder}/archive")
     write_catalog(catalog_files(archive.select("file_id").where(F.lit(False)), archive), f"{folder}/catalog")
-    now = archive.agg(F.max("stored_at")).first()[0]
+    first, last = archive.agg(F.min("stored_at"), F.max("stored_at")).first()
+    now = first + (last - first) / 2 + timedelta(hours=ARCHIVE_TTL_HOURS)
     return expire_archive(spark, f"{folder}/archive", f"{folder}/catalog", now)
 
 

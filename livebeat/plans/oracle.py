@@ -280,7 +280,7 @@ WHERE {_HOUR_ID} >= date_trunc('hour', {DATA_CLOCK}) - INTERVAL 9 HOUR
 GROUP BY file_id"""
 EXPIRE_ARCHIVED_LOGS_SQL = """
 SELECT file_id, stored_at FROM log_archive
-WHERE stored_at + INTERVAL 3 HOUR > (SELECT max(stored_at) FROM log_archive)"""
+WHERE stored_at > (SELECT min(stored_at) + (max(stored_at) - min(stored_at)) / 2 FROM log_archive)"""
 
 _HISTORY = """history AS (
   SELECT entry_id, event_time, plays, alive, coalesce(dvr_alive, 0) AS dvr_alive, bitrate, bitrate_count,

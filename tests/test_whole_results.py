@@ -1,12 +1,13 @@
 """Nothing is lost at the edges: large and tiny numbers, later gzip members, empty sides."""
 
 import gzip
+from datetime import datetime, timedelta
 
 import pyspark.sql.functions as F
 
 from livebeat.functions.numbers import strict_double, strict_int
 from livebeat.operators.rollups import buffer_sum
-from livebeat.plans import ingest, requests, rollup_jobs
+from livebeat.plans import files, ingest, requests, rollup_jobs
 from livebeat.sources.archive import gunzip_lines
 from livebeat.sources.tables import read_log_lines
 
@@ -62,3 +63,18 @@ def test_cycle_names_its_seven_tables(spark, sf0001):
     assert {row["table_name"] for row in rollup_jobs.run_aggregation_cycle(spark, sf0001).collect()} == {
         "rollup_entry_10s", "rollup_entry_hourly", "rollup_location_10s", "rollup_referrer_hourly",
         "rollup_partner_hourly", "rollup_entry_hourly_peak", "rollup_partner_entries"}
+
+
+def test_archive_and_catalog_agree_after_expiry(spark, tmp_path):
+    hour = datetime(2025, 3, 14, 3)
+    rows = [("w1-20250314030500", hour, hour), ("w1-20250314031000", hour, hour + timedelta(minutes=30)),
+            ("w1-20250314040500", hour + timedelta(hours=1), hour + timedelta(hours=1)), ("odd", None, hour)]
+    archive, catalog = str(tmp_path / "archive"), str(tmp_path / "catalog")
+    table = spark.createDataFrame(rows, "file_id string, hour_id timestamp, stored_at timestamp")
+    table.write.partitionBy("hour_id").parquet(archive)
+    table.drop("stored_at").write.partitionBy("hour_id").parquet(catalog)
+    for hours, left in ((3, [rows[1][0], rows[2][0]]), (3.5, [rows[2][0]]), (5, [])):
+        kept = files.expire_archive(spark, archive, catalog, hour + timedelta(hours=hours))
+        assert sorted(row["file_id"] for row in kept.collect()) == left
+        stored = spark.read.schema("file_id string, hour_id timestamp").parquet(catalog)
+        assert sorted(row["file_id"] for row in stored.collect()) == left
