@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from livebeat.llm.common import documents, stored
 
@@ -219,15 +220,18 @@ def without_repeats(text: str | None, repeats: list[dict] | None) -> str | None:
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with all columns, repeated passages cut from ``text``."""
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-        return pa.array([without_repeats(text.as_py(), spans.as_py()) for text, spans in zip(texts, repeats)],
-                        pa.string())
-
-    # The text travels once, beside the other columns.
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [without_repeats(text.as_py(), spans.as_py()) for text, spans in zip(batch["text"], batch["repeats"])]
+            yield pa.RecordBatch.from_arrays([batch["others"], pa.array(texts, pa.string())], names=["others", "text"])
+
+    # The other columns travel as one. Whole rows are cut, so that no column the
+    # caller drops later is pruned from one of the two joins alone: the texts
+    # would then be shuffled for each.
     others = F.struct(F.lit(0).alias("no text"), *[F.col(f"`{name}`") for name in docs.columns if name != "text"])
-    found = with_repeats(docs.select(others.alias("others"), "text", F.xxhash64("text").alias("text_key"))) \
-        .select("others", cut("text", "repeats").alias("text"))
+    keyed = docs.select(others.alias("others"), "text", F.xxhash64("text").alias("text_key"))
+    schema = StructType([keyed.schema["others"], StructField("text", StringType())])
+    found = with_repeats(keyed).mapInArrow(cut, schema)
     return found.select(*["text" if name == "text" else F.col(f"others.`{name}`") for name in docs.columns])
 
 

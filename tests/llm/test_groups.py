@@ -73,6 +73,20 @@ def test_repeated_passages_equal_a_plain_count(spark):
     assert suffix_repeats.cut_repeats(df.limit(0)).count() == 0
 
 
+def test_texts_are_shuffled_once_whatever_is_read_later(spark, tmp_path):
+    spark.createDataFrame(rows(), SCHEMA).write.parquet(str(tmp_path / "docs"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        cut = suffix_repeats.cut_repeats(spark.read.parquet(str(tmp_path / "docs"))) \
+            .withColumn("n_chars", F.length("text").cast("long")).drop("lang")
+        cut.collect()
+        assert "ReusedExchange" in cut._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_new_shard_takes_rows_only_into_itself(spark):
     tree = hash_tree.shard_tree(24)
     grown = hash_tree.with_new_shard(tree, 24, weight=2.0)
