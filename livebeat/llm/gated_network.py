@@ -99,28 +99,32 @@ class GatedNetwork:
         mass = np.append(padded.sum(1), last)
         with np.errstate(divide="ignore"):
             word_base = np.maximum(np.log(padded / padded.sum(1, keepdims=True)), -60)
+        # The first axis tells the gates that keep and reset the state from what is new.
         # One more input row stands for the start of a text.
         return GatedNetwork({name: value.astype(np.float32) for name, value in {
-            "input": random.normal(size=(len(counts) + 1, 3 * hidden)) * 0.1,
-            "recurrent": random.normal(size=(hidden, 3 * hidden)) / np.sqrt(hidden),
+            "input": random.normal(size=(3, len(counts) + 1, hidden)) * 0.1,
+            "recurrent": random.normal(size=(3, hidden, hidden)) / np.sqrt(hidden),
             "class": np.zeros((hidden, classes + 1)), "class_base": np.log(mass / mass.sum()),
             "word": np.zeros((classes, hidden, CLASS_WORDS)), "word_base": word_base}.items()})
 
     def states(self, before: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
         """Hidden states for a window (step, lane, hidden), the last one, and what learning needs."""
-        size = state.shape[1]
         recurrent = self.weights["recurrent"]
-        inputs = self.weights["input"][before.T]
-        out, kept = np.empty((*inputs.shape[:2], size), np.float32), []
-        for step, given in enumerate(inputs):
-            state = state.copy()
-            state[before[:, step] < 0] = 0
+        inputs = np.take(self.weights["input"], before.T, axis=1)
+        goes_on = (before.T >= 0)[..., None].astype(np.float32)
+        out, kept = np.empty(inputs.shape[1:], np.float32), []
+        for step in range(len(out)):
+            state = state * goes_on[step]
             own = state @ recurrent
-            given[:, :2 * size] += own[:, :2 * size]
-            gates = _gate(given[:, :2 * size])
-            new = np.tanh(given[:, 2 * size:] + gates[:, size:] * own[:, 2 * size:])
-            kept.append((state, gates, new, own[:, 2 * size:]))
-            state = new + gates[:, :size] * (state - new)
+            gates = _gate(inputs[:2, step] + own[:2])
+            keep, reset = gates
+            new = reset * own[2]
+            new += inputs[2, step]
+            np.tanh(new, out=new)
+            kept.append((state, keep, reset, new, own[2]))
+            state = state - new
+            state *= keep
+            state += new
             out[step] = state
         return out, state, kept
 
@@ -133,30 +137,35 @@ class GatedNetwork:
         """
         w = self.weights
         group = words // CLASS_WORDS
-        group[words == len(w["input"]) - 2] = len(w["word"])
+        group[words == w["input"].shape[1] - 2] = len(w["word"])
         out, shares, total = _weighed(states, w["class"], w["class_base"], group)
         back = None
         if slopes is not None:
-            error = shares / total[:, None]
-            error[np.arange(len(words)), group] -= 1
-            slopes["class"] += states.T @ error
-            slopes["class_base"] += error.sum(0)
-            back = error @ w["class"].T
+            shares /= total[:, None]
+            shares[np.arange(len(words)), group] -= 1
+            slopes["class"] += states.T @ shares
+            slopes["class_base"] += np.ones(len(words), np.float32) @ shares
+            back = shares @ w["class"].T
+        # Sorted by class, each class is one slice; words outside all classes come last.
         order = np.argsort(group.astype(np.int16), kind="stable")
         edges = np.searchsorted(group[order], np.arange(len(w["word"]) + 1))
+        order = order[:edges[-1]]
+        states, places = states[order], words[order] % CLASS_WORDS
+        inner, inner_back = np.empty(len(order), np.float32), np.empty_like(states)
         for number, (first, end) in enumerate(zip(edges, edges[1:])):
             if first == end:
                 continue
-            own = order[first:end]
-            place = words[own] - number * CLASS_WORDS
-            found, shares, total = _weighed(states[own], w["word"][number], w["word_base"][number], place)
-            out[own] += found
+            own, place = states[first:end], places[first:end]
+            inner[first:end], shares, total = _weighed(own, w["word"][number], w["word_base"][number], place)
             if slopes is not None:
-                error = shares / total[:, None]
-                error[np.arange(len(own)), place] -= 1
-                slopes["word"][number] += states[own].T @ error
-                slopes["word_base"][number] += error.sum(0)
-                back[own] += error @ w["word"][number].T
+                shares /= total[:, None]
+                shares[np.arange(len(own)), place] -= 1
+                slopes["word"][number] += own.T @ shares
+                slopes["word_base"][number] += np.ones(len(own), np.float32) @ shares
+                np.matmul(shares, w["word"][number].T, out=inner_back[first:end])
+        out[order] += inner
+        if slopes is not None:
+            back[order] += inner_back
         return out, back
 
     def learn(self, texts: list[np.ndarray], lanes: int = LEARNING_LANES, rate: float = LEARNING_RATE) -> None:
@@ -165,7 +174,7 @@ class GatedNetwork:
         Where only a few long texts still run, a window has few words and counts
         for less, so that it doesn't draw the weights towards those texts.
         """
-        w, state = self.weights, np.zeros((lanes, len(self.weights["recurrent"])), np.float32)
+        w, state = self.weights, np.zeros((lanes, self.weights["recurrent"].shape[-1]), np.float32)
         windows = Windows.of(texts, lanes)
         size = len(windows.words) * WINDOW
         for words, _, before in windows:
@@ -181,33 +190,37 @@ class GatedNetwork:
                 w[name] -= rate * slope / np.sqrt(self.squares[name])
 
     def _flow_back(self, before: np.ndarray, back: np.ndarray, kept: list, slopes: dict[str, np.ndarray]) -> None:
-        recurrent = self.weights["recurrent"]
-        size = len(recurrent)
-        given = np.empty((*back.shape[:2], 3 * size), np.float32)
+        recurrent = self.weights["recurrent"].transpose(0, 2, 1).copy()
+        size = recurrent.shape[-1]
+        given = np.empty((3, *back.shape), np.float32)
+        goes_on = (before.T >= 0)[..., None].astype(np.float32)
         later = np.zeros_like(back[0])
         for step in range(len(kept) - 1, -1, -1):
-            state, gates, new, own = kept[step]
-            keep, reset = gates[:, :size], gates[:, size:]
+            state, keep, reset, new, own = kept[step]
             error = back[step] + later
-            d_new = error * (1 - keep) * (1 - new ** 2)
-            given[step, :, :size] = 2 * error * (state - new) * keep * (1 - keep)
-            given[step, :, size:2 * size] = 2 * d_new * own * reset * (1 - reset)
-            given[step, :, 2 * size:] = d_new
-            through = given[step].copy()
-            through[:, 2 * size:] *= reset
-            slopes["recurrent"] += state.T @ through
-            later = through @ recurrent.T
-            later += error * keep
-            later[before[:, step] < 0] = 0
-        flat, rows = before.T.ravel(), given.reshape(-1, 3 * size)
-        order = np.argsort(flat, kind="stable")
+            later = error * keep
+            d_new = error - later
+            by_keep = (state - new) * later
+            by_keep *= 2 * (1 - keep)
+            d_new *= 1 - new * new
+            through = np.stack([by_keep, d_new * own, d_new])
+            through[1:] *= reset
+            through[1] *= 2 * (1 - reset)
+            for number, slope in enumerate(through):
+                slopes["recurrent"][number] += state.T @ slope
+                later += slope @ recurrent[number]
+            later *= goes_on[step]
+            given[:2, step] = through[:2]
+            given[2, step] = d_new
+        flat, rows = before.T.ravel(), given.reshape(3, -1, size)
+        order = np.argsort(flat.astype(np.int16), kind="stable")
         used, first = np.unique(flat[order], return_index=True)
-        slopes["input"][used] += np.add.reduceat(rows[order], first)
+        slopes["input"][:, used] += np.add.reduceat(np.take(rows, order, axis=1), first, axis=1)
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log probability of each whole text (at least one word each)."""
         totals = np.zeros(len(texts))
-        state = np.zeros((LANES, len(self.weights["recurrent"])), np.float32)
+        state = np.zeros((LANES, self.weights["recurrent"].shape[-1]), np.float32)
         for words, owners, before in Windows.of(texts):
             out, state, _ = self.states(before, state[:len(words)])
             there = words.T >= 0

@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from functools import cached_property
+from itertools import islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -100,6 +101,14 @@ class Vocabulary:
         """Numbers of words, -1 for those not shared."""
         return np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
 
+    @cached_property
+    def _network_vocabulary(self) -> dict[bytes, int]:
+        return dict(islice(self.numbers.items(), self.network_words))
+
+    def for_network(self, words: list[bytes]) -> np.ndarray:
+        """Network numbers of words, found without the many words that it doesn't know."""
+        return np.fromiter(map(self._network_vocabulary.get, words, repeat(self.network_words)), np.int64, len(words))
+
     def network_numbers(self, ranks: np.ndarray) -> np.ndarray:
         return np.where((ranks < 0) | (ranks >= self.network_words), self.network_words, ranks)
 
@@ -118,7 +127,7 @@ def learn(texts: DataFrame, vocabulary: Vocabulary) -> GatedNetwork:
     if last is None:
         return network
     first = texts.filter(key <= last).groupBy(key).agg(F.min("text").alias("text")).orderBy("text").collect()
-    network.learn([vocabulary.network_numbers(vocabulary.ranks(tokens(row["text"]))) for row in first], FIRST_LANES)
+    network.learn([vocabulary.for_network(tokens(row["text"])) for row in first], FIRST_LANES)
     shapes = [(name, value.shape) for name, value in network.weights.items()]
     start = texts.sparkSession.sparkContext.broadcast(network.weights)
 
@@ -128,7 +137,7 @@ def learn(texts: DataFrame, vocabulary: Vocabulary) -> GatedNetwork:
     def learn_here(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, seen = GatedNetwork({name: value.copy() for name, value in start.value.items()}), 0
         for batch in batches:
-            rows = [shared.value.network_numbers(shared.value.ranks(tokens(text.as_py()))) for text in batch["text"]]
+            rows = [shared.value.for_network(tokens(text.as_py())) for text in batch["text"]]
             if rows:
                 own.learn(rows)
                 seen += sum(map(len, rows))
