@@ -2,8 +2,9 @@
 retention and schema upgrades.
 
 Tables are partitioned by the hour of ``event_time`` (column ``hour``), so a
-batch rewrites only the hours it touches. Rows to write are first cut from
-their lineage with ``checkpoint()`` (into ``spark.checkpoint.dir``), so a table
+batch rewrites only the hours it touches. New rows are saved once before they
+are merged, so the jobs behind them run once. Merged rows are cut from their
+lineage with ``checkpoint()`` (into ``spark.checkpoint.dir``), so a table
 can be overwritten from rows that were read from it.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from livebeat.schemas import LONG_MEASURES, MEASURES
 from livebeat.operators.rollups import buffer_sum
+from livebeat.session import stored as saved
 
 PARTITION = "hour"  # yyyyMMddHH text of the event_time hour
 
@@ -99,67 +101,70 @@ class RollupStore:
     def exists(self, name: str) -> bool:
         return _path_exists(self.spark, self.path(name))
 
-    def read(self, name: str) -> DataFrame | None:
+    def read(self, name: str, hours: Sequence[str] | None = None) -> DataFrame | None:
+        """A stored table, or only the files of some ``hours``; None if it was never written."""
         if not self.exists(name):
             return None
-        return self.spark.read.parquet(self.path(name)).drop(PARTITION)
+        table = self.spark.read.parquet(self.path(name))
+        if hours is not None:
+            table = table.where(F.col(PARTITION).cast("string").isin(list(hours)))
+        return table.drop(PARTITION)
+
+    def read_range(self, name: str, from_s: int, to_s: int) -> DataFrame | None:
+        """Only the files of the hours from one epoch second to another (both included)."""
+        if not self.exists(name):
+            return None
+        first, last = (hour_key(F.timestamp_seconds(F.lit(second))).cast("long") for second in (from_s, to_s))
+        return self.spark.read.parquet(self.path(name)).where(F.col(PARTITION).between(first, last)).drop(PARTITION)
 
-    def _touched_hours(self, rows: DataFrame) -> list:
+    def _touched_hours(self, rows: DataFrame) -> list[str]:
         """The distinct hours of a batch: bounded by the batch's time span."""
         return [r[0] for r in rows.select(hour_key(F.col("event_time")).alias("h")).distinct().collect()]
 
     def write_hours(self, name: str, rows: DataFrame) -> None:
-        """Overwrite exactly the hour partitions present in ``rows``."""
-        (rows.withColumn(PARTITION, hour_key(F.col("event_time")))
+        """Overwrite exactly the hour partitions present in ``rows``.
+
+        Rows are dealt by hour first, so an hour's files follow its size and not
+        the number of tasks; adaptive execution splits large hours.
+        """
+        (rows.withColumn(PARTITION, hour_key(F.col("event_time"))).hint("rebalance", F.col(PARTITION))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(self.path(name)))
 
-    def _stored_in_hours(self, name: str, hours: list) -> DataFrame | None:
-        stored = self.read(name)
-        if stored is None:
-            return None
-        return (self.spark.read.parquet(self.path(name))
-                .where(F.col(PARTITION).cast("string").isin(hours)).drop(PARTITION))
-
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> int:
-        """Replace stored rows by key with ``rows``; returns the hours rewritten."""
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Replace stored rows by key with ``rows``."""
         if not self.exists(name):
             self.write_hours(name, rows)
-            return -1
+            return
+        rows = saved(rows, "new-rows")
         hours = self._touched_hours(rows)
-        if not hours:
-            return 0
-        stored = self._stored_in_hours(name, hours)
-        merged = rows if stored is None else replace_by_key(stored, rows.select(*stored.columns), keys)
-        self.write_hours(name, merged.checkpoint())
-        return len(hours)
+        if hours:
+            stored = self.read(name, hours)
+            self.write_hours(name, replace_by_key(stored, rows.select(*stored.columns), keys).checkpoint())
 
-    def add(self, name: str, delta: DataFrame, keys: Sequence[str], written_at: datetime | None = None) -> int:
+    def add(self, name: str, delta: DataFrame, keys: Sequence[str], written_at: datetime | None = None) -> list[str]:
         """Add a delta's measures to stored totals; returns the hours rewritten."""
+        delta = saved(delta.select(*keys, *MEASURES), "new-rows")
         hours = self._touched_hours(delta)
         if not hours:
-            return 0
-        stored = self._stored_in_hours(name, hours)
+            return hours
+        stored = self.read(name, hours)
         if stored is None:
             stored = self.spark.createDataFrame([], delta.select(*keys, *MEASURES).schema)
             if written_at is not None:
                 stored = stored.withColumn("written_at", F.lit(None).cast("timestamp"))
-        merged = merge_add(stored, delta, keys, written_at)
-        self.write_hours(name, merged.checkpoint())
-        return len(hours)
+        self.write_hours(name, merge_add(stored, delta, keys, written_at).checkpoint())
+        return hours
 
-    def raise_max(self, name: str, rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> int:
+    def raise_max(self, name: str, rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> None:
         """Keep, per key, the larger of the stored and new values."""
         if not self.exists(name):
             self.write_hours(name, rows.select(*keys, *values))
-            return -1
+            return
+        rows = saved(rows.select(*keys, *values), "new-rows")
         hours = self._touched_hours(rows)
-        if not hours:
-            return 0
-        stored = self._stored_in_hours(name, hours)
-        merged = rows.select(*keys, *values) if stored is None else merge_max(stored, rows, keys, values)
-        self.write_hours(name, merged.checkpoint())
-        return len(hours)
+        if hours:
+            self.write_hours(name, merge_max(self.read(name, hours), rows, keys, values).checkpoint())
 
     def retain(self, name: str, ttl_hours: int, now: datetime) -> int:
         """Drop rows whose time to live has passed, rewriting only the hours

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from livebeat.operators import rollups as R
 from livebeat.operators.store import RollupStore, upgrade_rollup
-from livebeat.plans.ingest import logs_to_events
+from livebeat.plans.ingest import logs_to_events, spread
 from livebeat.operators.geo import RangeLookup, build_ip_ranges
 from livebeat.schemas import MEASURES
 from livebeat.session import run_folder
@@ -171,7 +171,7 @@ def load_new_files(spark: SparkSession, source_dir: str) -> DataFrame:
     seed_store(spark, source_dir, store)
     read_table(spark, source_dir, "file_ledger").write.parquet(f"{folder}/ledger")
     ranges = RangeLookup(build_ip_ranges(read_ip_blocks(spark, source_dir)))
-    load_new(spark, read_log_lines(spark, source_dir), ranges, f"{folder}/ledger", store,
+    load_new(spark, spread(read_log_lines(spark, source_dir)), ranges, f"{folder}/ledger", store,
              data_clock(spark, source_dir))
     return store.read("entry_hourly").select(*HOURLY_KEYS, *MEASURES, "written_at")
 

@@ -32,6 +32,7 @@ def spread(lines: DataFrame) -> DataFrame:
 
     Parsing is CPU-bound; a handful of big files would otherwise parse in a
     handful of tasks. Scans that already have enough splits are left as is.
+    For scans only: counting the parts of a joined table would run its joins.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < cores:
@@ -41,7 +42,7 @@ def spread(lines: DataFrame) -> DataFrame:
 
 def parsed_distinct_lines(lines: DataFrame) -> DataFrame:
     """Every distinct line with its parsed fields and reject reason."""
-    return (parse_lines(spread(lines))
+    return (parse_lines(lines)
             .select(*_LINE_COLUMNS, F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"))
             .transform(distinct_lines))
 
@@ -72,7 +73,7 @@ def logs_to_events(lines: DataFrame, ranges) -> DataFrame:
 def source_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lazy events of ``log_lines`` in ``source_dir`` (nothing is written)."""
     ranges = build_ip_ranges(read_ip_blocks(spark, source_dir))
-    return logs_to_events(read_log_lines(spark, source_dir), ranges)
+    return logs_to_events(spread(read_log_lines(spark, source_dir)), ranges)
 
 
 def write_events(events: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -86,7 +87,7 @@ def run_ingest(spark: SparkSession, source_dir: str, out_dir: str, rejects: bool
     quarantine table (by reason). Fails on a repeated block start."""
     ranges = build_ip_ranges(read_ip_blocks(spark, source_dir))
     paths = {"events": f"{out_dir}/events", "rejects": f"{out_dir}/rejects"}
-    parsed = parsed_distinct_lines(read_log_lines(spark, source_dir))
+    parsed = parsed_distinct_lines(spread(read_log_lines(spark, source_dir)))
     if not rejects:
         write_events(events_from_parsed(parsed, ranges), paths["events"])
         return paths

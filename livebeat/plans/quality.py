@@ -66,12 +66,12 @@ def geolocate_addresses_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines that yield no event, with the reason (not stored)."""
-    return rejects_from_parsed(parsed_distinct_lines(read_log_lines(spark, source_dir)))
+    return rejects_from_parsed(parsed_distinct_lines(spread(read_log_lines(spark, source_dir))))
 
 
 def parse_quality_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per file: lines, events, bad numbers and rejects by reason."""
-    parsed = parsed_distinct_lines(read_log_lines(spark, source_dir))
+    parsed = parsed_distinct_lines(spread(read_log_lines(spark, source_dir)))
     reason = F.col("reason")
 
     def count_if(cond):

@@ -41,8 +41,8 @@ def _t(seconds: int) -> Column:
 
 def in_time_range(df: DataFrame, from_s: int, to_s: int) -> DataFrame:
     """``floor10(from) <= event_time <= floor10(to)``."""
-    t = epoch_seconds(F.col("event_time"))
-    return df.where(t.between(floor10_seconds(_t(from_s)), floor10_seconds(_t(to_s))))
+    first, last = (F.timestamp_seconds(floor10_seconds(_t(second))) for second in (from_s, to_s))
+    return df.where(F.col("event_time").between(first, last))
 
 
 def on_10s_grid(df: DataFrame, from_s: int, to_s: int) -> DataFrame:
@@ -53,8 +53,8 @@ def on_10s_grid(df: DataFrame, from_s: int, to_s: int) -> DataFrame:
 
 def in_hour_range(df: DataFrame, from_s: int, to_s: int) -> DataFrame:
     """Hour starts ``h`` with ``from < h <= to`` (the hour holding ``from`` is skipped)."""
-    t = epoch_seconds(F.col("event_time"))
-    return df.where((t > _t(from_s)) & (t <= _t(to_s)))
+    t = F.col("event_time")
+    return df.where((t > F.timestamp_seconds(_t(from_s))) & (t <= F.timestamp_seconds(_t(to_s))))
 
 
 def range_peaks(peaks: DataFrame, entries: Entries, from_s: int, to_s: int) -> DataFrame:

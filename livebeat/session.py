@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for all hour and day buckets, adaptive
 # execution to size shuffles and split skewed partitions at run time.
@@ -53,3 +53,14 @@ def storage_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the storage root."""
     return f"{storage_root(spark)}/livebeat/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` below the storage root and read it back.
+
+    Work done so far is then safe from lost executors, and what reads the
+    result several times does not repeat it.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

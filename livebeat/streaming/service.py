@@ -127,14 +127,9 @@ class AggregationService:
         with ThreadPoolExecutor(max_workers=len(DELTA_TABLES)) as pool:
             for done in [pool.submit(refresh, name) for name in DELTA_TABLES]:
                 done.result()
-        merged = self._in_hours(self.store.read("entry_10s"), touched)
-        self.store.write_hours("entry_hourly_peak", R.hourly_peaks(merged))
+        self.store.write_hours("entry_hourly_peak", R.hourly_peaks(self.store.read("entry_10s", touched)))
         return touched
 
-    @staticmethod
-    def _in_hours(df: DataFrame, hours: list[str]) -> DataFrame:
-        return df.where(F.date_format("event_time", "yyyyMMddHH").isin(hours))
-
     def _update_registry(self, events: DataFrame) -> None:
         path = self.store.path("partner_entries")
         rows = R.partner_entries(events)
@@ -164,7 +159,7 @@ class AggregationService:
             keys = ROLLUP_KEYS[name]
             touched = events.select(R.bucket("10s" if name.endswith("_10s") else "hour").alias("event_time"),
                                     "entry_id").distinct()
-            saved = self._in_hours(self.store.read(name), hours).join(touched, keys, "left_semi")
+            saved = self.store.read(name, hours).join(touched, keys, "left_semi")
             path = f"{self.root}/state/{name}"
             state = saved if not self._exists(path) else replace_by_key(
                 self.spark.read.parquet(path), saved, keys)
