@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livebeat.llm import attention_quality, fertility, packing, simhash, suffix_repeats
-from livebeat.llm.common import documents, stored, vocabulary_file
+from livebeat.llm.common import documents, vocabulary_file
+from livebeat.session import stored
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
