@@ -8,8 +8,6 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from livebeat.session import run_folder
-
 # A single blank between two characters that are not blanks (U+2581 is the
 # mark that piece vocabularies write for a blank).
 LONE_BLANK = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
@@ -20,17 +18,6 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    Work done so far is then safe from lost executors, and what reads the
-    result several times does not repeat it.
-    """
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file; the folder defaults to ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
