@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from livebeat.session import stored
 
-
 BEST = 20
 QUERY_STEP = 20
 SCALE = 64
