@@ -124,9 +124,12 @@ def judge(measured: DataFrame, reach: dict = BAND_REACH, slack: dict = BAND_SLAC
     A language's usual value is a line over the logarithm of the token count,
     fitted on all its texts that pass the base rules. Values of longer texts
     are means of more tokens and vary less, so the band narrows with the
-    square root of the count; its width comes from the quartiles.
+    square root of the count; its width comes from the quartiles. Each text
+    (``text_key``) counts once there, as many copies of one would otherwise
+    make its own values the only usual ones. Every row is judged.
     """
-    sound = measured.filter("NOT base_failed")
+    sound = measured.filter("NOT base_failed").select("language", "text_key", "n_tokens", *reach) \
+        .dropDuplicates(["language", "text_key"])
     tokens = F.greatest("n_tokens", F.lit(1))
     size, root = F.log(tokens), F.sqrt(tokens)
     # One row per language: far below any broadcast limit.
@@ -157,8 +160,9 @@ def keep_good_documents(docs: DataFrame, model: str) -> DataFrame:
     All columns stay as they are, whatever their names.
     """
     row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
-    measured = stored(docs.select(row, F.col("lang"), fertility(F.col("text"), model).alias("f"))
-                      .select("row", "lang", "f.*"), "fertility")
+    measured = stored(docs.select(row, F.col("lang"), F.xxhash64("text").alias("text_key"),
+                                  fertility(F.col("text"), model).alias("f"))
+                      .select("row", "lang", "text_key", "f.*"), "fertility")
     return judge(with_base_rules(measured)).filter("kept").select("row.*")
 
 
@@ -176,8 +180,9 @@ def rate_documents(spark: SparkSession, folder: str) -> DataFrame:
     Repeated rows are judged alike.
     """
     docs = documents(spark, folder)
-    texts = docs.select("doc_id", "lang", fertility(F.col("text"), vocabulary_file("piece_bpe_32k.model")).alias("f"))
-    measured = stored(texts.select("doc_id", "lang", "f.*"), "fertility")
+    texts = docs.select("doc_id", "lang", F.xxhash64("text").alias("text_key"),
+                        fertility(F.col("text"), vocabulary_file("piece_bpe_32k.model")).alias("f"))
+    measured = stored(texts.select("doc_id", "lang", "text_key", "f.*"), "fertility")
     judged = judge(with_base_rules(measured))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "lang", "n_tokens", *MEASURES)

@@ -30,6 +30,12 @@ def test_unusual_text_is_rejected_and_prose_kept(spark):
     assert fertility.keep_good_documents(odd.limit(0), MODEL).count() == 0
 
 
+def test_copies_of_one_text_do_not_narrow_what_is_usual(spark):
+    texts = [prose(number, 60) for number in range(40)] + [prose(99, 60)] * 60
+    df = spark.createDataFrame([(number, text, "en") for number, text in enumerate(texts)], "doc_id long, text string, lang string")
+    assert fertility.keep_good_documents(df, MODEL).count() == 100
+
+
 def test_attention_finds_one_bad_passage(spark):
     # Made up for the test: half of the texts hold one shouted passage.
     texts = [prose(n, 150) + (" " + prose(n + 500, 64).upper() if n % 2 else "") + " " + prose(n + 900, 100) for n in range(400)]
