@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from livebeat.llm.common import documents, split_at_blanks, vocabulary_file
 
 SEQUENCE_TOKENS = 2048
-OPEN_BINS = 1024
+# A document leaves at most one bin open, so this is far more than a batch of rows
+# opens before its short pieces come to fill them; a bin takes some 40 bytes.
+OPEN_BINS = 1 << 20
 END_ID = 0
 PART_CHARS = 20_000
 

@@ -82,3 +82,11 @@ def test_packing_is_gapless_and_whole(spark):
     encoder = packing.byte_encoder(RANKS)
     assert sum(piece["length"] for piece in pieces) == sum(len(packing.token_ids(row[1], encoder)) for row in rows())
     assert packing.pack(df.limit(0), RANKS).count() == 0
+
+
+def test_short_pieces_fill_what_many_long_ones_leave(spark):
+    texts = ["a" + " a" * 38] * 1500 + ["a" + " a" * 22] * 1500
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    pieces = packing.pack(df, RANKS, capacity=64)
+    assert pieces.agg(F.sum("length")).first()[0] == 1500 * 64
+    assert pieces.select("sequence_id").distinct().count() == 1500
