@@ -26,9 +26,11 @@ from livebeat.llm.gated_network import GatedNetwork
 from livebeat.session import stored
 
 END = b""
-# Words the network knows, and words whose counts every task gets. The counts of
-# all other words are joined in, so these two numbers bound memory, not results.
+# Words the network knows. All others are one symbol to it, and only their counts
+# tell them apart, so this number bounds time and memory but also shapes the scores.
 NETWORK_WORDS = 2048
+# Words whose counts every task gets. The counts of all other words are joined in,
+# so this number bounds memory, not results.
 SHARED_WORDS = 1 << 18
 # All tasks start from weights learnt on so many texts, drawn by a hash.
 FIRST_TEXTS = 1000
