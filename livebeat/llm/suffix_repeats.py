@@ -1,13 +1,12 @@
 """Find and remove long passages that occur more than once in a corpus.
 
 A passage repeats if the same 35 words start at two places. Suffixes are texts
-read from such a place on; sorted, they form the leaves of a suffix tree. Here a
-tree's edges carry 12 words each, as 64-bit fingerprints, down to the depth of a
-passage. Range partitioning cuts the sorted suffixes at prefixes as long as
-needed, so every task gets a group that fits its memory, and each group's inner
-nodes at full depth are the repeats. Neighbouring places join into maximal ones.
+read from such a place on, here only as far as a passage reaches: three 64-bit
+fingerprints of 12 words each. No suffix tree is built, as only this one depth
+matters. Range partitioning sorts the suffixes, so that equal ones lie side by
+side in one task; these are the repeats. Neighbouring places join into maximal ones.
 
-Most suffixes never reach the trees. Each window of 35 words is known by the
+Most suffixes are never sorted. Each window of 35 words is known by the
 smallest fingerprint of 12 words in it. Equal windows have equal ones, so only
 windows whose smallest fingerprint occurs twice in the corpus are candidates.
 """
@@ -146,11 +145,10 @@ def candidate_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def repeated_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places under the deep inner nodes of a group's suffix tree.
+    """Places of the sorted suffixes that occur twice or more.
 
-    The sorted suffixes are the tree's leaves. Neighbours branch at the depth of
-    the edges they share; a run that shares all three lies under one node of
-    full depth, and it is a repeat if the node has two leaves or more.
+    A run of neighbours that share all three fingerprints is one passage, and it
+    is a repeat if the run stands for two places or more.
     """
     names = ["p1", "p2", "p3", "text_key", "first", "last", "copies"]
     held = None
@@ -169,7 +167,7 @@ def repeated_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         columns = [batch[name].to_numpy() for name in names]
         if held:
             columns = [np.concatenate(parts) for parts in zip(held, columns)]
-        # The last node may have more leaves in the next batch.
+        # The last run may go on in the next batch.
         open_node = np.logical_and.reduce([path == path[-1] for path in columns[:3]])
         held = [column[open_node] for column in columns]
         if not open_node.all():
