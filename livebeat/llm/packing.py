@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,25 +26,36 @@ PART_CHARS = 20_000
 # The vocabulary's rule for cutting a text into stretches before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+# The rule looks back from the end of a run of blanks, which fails on very long ones.
+# They are cut out first; the rule leaves the last blank to the word that follows.
+LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{20000,}")
+ONE_STRETCH = r"(?s).+"
 
 PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
                 "sequence_id long, offset long")
 
 
-@lru_cache(maxsize=2)
-def byte_encoder(path: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def byte_encoder(path: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The byte-level vocabulary of a rank file, with its special tokens."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+    return tiktoken.Encoding("byte_level", pat_str=pattern, mergeable_ranks=ranks,
                              special_tokens=SPECIAL_TOKENS)
 
 
-def token_ids(text: str | None, encoder: tiktoken.Encoding) -> np.ndarray:
+def token_ids(text: str | None, ranks: str) -> np.ndarray:
     """Ids of a whole text and the end mark, as unsigned 32-bit numbers."""
-    parts = [encoder.encode_to_numpy(part, allowed_special="all")
-             for part in split_at_blanks(text or "", PART_CHARS)]
-    return np.concatenate([*parts, [END_ID]]).astype("<u4")
+    ids, encoder = [], byte_encoder(ranks)
+    for part in split_at_blanks(text or "", PART_CHARS):
+        start = 0
+        for run in LONG_BLANKS.finditer(part):
+            end = run.end() - (run.end() < len(part))
+            ids.append(encoder.encode_to_numpy(part[start:run.start()], allowed_special="all"))
+            ids.append(byte_encoder(ranks, ONE_STRETCH).encode_to_numpy(part[run.start():end]))
+            start = end
+        ids.append(encoder.encode_to_numpy(part[start:], allowed_special="all"))
+    return np.concatenate([*ids, [END_ID]]).astype("<u4")
 
 
 def cut(length: int, capacity: int = SEQUENCE_TOKENS) -> Iterator[tuple[int, int]]:
@@ -104,12 +116,12 @@ def pack(docs: DataFrame, ranks: str, capacity: int = SEQUENCE_TOKENS,
     columns are ignored. An empty table gives no rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, bins = byte_encoder(ranks), OpenBins(capacity, open_bins)
+        bins = OpenBins(capacity, open_bins)
         base = TaskContext.get().partitionId() << 36
         for batch in batches:
             pieces = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = token_ids(text.as_py(), encoder)
+                ids = token_ids(text.as_py(), ranks)
                 for number, (start, length) in enumerate(cut(len(ids), capacity)):
                     pieces.append((doc_id, number, start, length, zlib.crc32(ids[start:start + length])))
             rows = []

@@ -46,9 +46,9 @@ def test_counts_do_not_depend_on_the_cuts():
 
 def test_byte_ids_equal_the_other_library():
     other = tokenizers.Tokenizer.from_file(os.path.join(os.path.dirname(RANKS), "byte_bpe_50k.json"))
-    encoder = packing.byte_encoder(RANKS)
-    for text in [text or "" for text in TEXTS] + odd_texts(500):
-        assert packing.token_ids(text, encoder).tolist() == other.encode(text, add_special_tokens=False).ids + [0]
+    blanks = ["one" + " " * 2_000_000 + "two", "\n" * 30_000, "a\t" + "\u3000" * 20_000 + " b" + "\x1c" * 20_000]
+    for text in [text or "" for text in TEXTS] + odd_texts(500) + blanks:
+        assert packing.token_ids(text, RANKS).tolist() == other.encode(text, add_special_tokens=False).ids + [0]
 
 
 def test_cut_leaves_only_the_first_piece_short():
@@ -79,8 +79,7 @@ def test_packing_is_gapless_and_whole(spark):
             assert offset == end
             end += length
         assert end <= 64
-    encoder = packing.byte_encoder(RANKS)
-    assert sum(piece["length"] for piece in pieces) == sum(len(packing.token_ids(row[1], encoder)) for row in rows())
+    assert sum(piece["length"] for piece in pieces) == sum(len(packing.token_ids(row[1], RANKS)) for row in rows())
     assert packing.pack(df.limit(0), RANKS).count() == 0
 
 
