@@ -122,32 +122,25 @@ def approx_bitrate_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
                                              for i, n in enumerate(["p50", "p90", "p99"])]))
 
 
+def moments(events: DataFrame) -> DataFrame:
+    """Beats per address, broadcast and ten-second time: at most 360 rows an hour for
+    each address and broadcast, however many players share the address."""
+    return (events.groupBy("ip", "entry_id", F.unix_seconds("event_time").alias("t"))
+            .agg(F.count(F.lit(1)).alias("beats"), F.sum("plays").alias("plays"),
+                 (F.lit(10) * (F.sum("alive") + F.sum("dvr_alive"))).alias("seconds_viewed"),
+                 F.max(F.col("buffer_time") > 0).alias("buffered")))
+
+
 def sessions(events: DataFrame, gap_seconds: int = 60) -> DataFrame:
     """Viewing sessions per address and broadcast: maximal runs of beats whose
-    consecutive times differ by at most ``gap_seconds``.
-
-    Runs are first cut inside each hour, so one busy address never lands whole
-    in one task; the per-hour pieces (a few per hour) are then chained.
-    """
-    key = ["ip", "entry_id"]
-    t = F.unix_seconds(F.col("event_time"))
-    chunk = key + ["chunk"]
-    beats = events.withColumn("chunk", floor_hour(F.col("event_time"))).withColumn("t", t)
-    in_chunk = Window.partitionBy(*chunk).orderBy("t")
-    pieces = (beats
-              .withColumn("brk", F.when(F.col("t") - F.lag("t").over(in_chunk) > gap_seconds, 1).otherwise(0))
-              .withColumn("piece", F.sum("brk").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
-              .groupBy(*chunk, "piece")
-              .agg(F.min("t").alias("start"), F.max("t").alias("end"),
-                   F.count(F.lit(1)).alias("beats"), F.sum("plays").alias("plays"),
-                   (F.lit(10) * (F.sum("alive") + F.sum("dvr_alive"))).alias("seconds_viewed")))
-    along = Window.partitionBy(*key).orderBy("start")
-    return (pieces
-            .withColumn("brk", F.when(F.col("start") - F.lag("end").over(along) > gap_seconds, 1).otherwise(0))
+    consecutive times differ by at most ``gap_seconds``."""
+    along = Window.partitionBy("ip", "entry_id").orderBy("t")
+    return (moments(events)
+            .withColumn("brk", F.when(F.col("t") - F.lag("t").over(along) > gap_seconds, 1).otherwise(0))
             .withColumn("session", F.sum("brk").over(along.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy(*key, "session")
-            .agg(F.timestamp_seconds(F.min("start")).alias("session_start"),
-                 F.timestamp_seconds(F.max("end")).alias("session_end"),
+            .groupBy("ip", "entry_id", "session")
+            .agg(F.timestamp_seconds(F.min("t")).alias("session_start"),
+                 F.timestamp_seconds(F.max("t")).alias("session_end"),
                  F.sum("beats").cast("long").alias("beats"),
                  F.sum("plays").cast("long").alias("plays"),
                  F.sum("seconds_viewed").cast("long").alias("seconds_viewed"))
@@ -158,3 +151,35 @@ def viewer_sessions(spark: SparkSession, source_dir: str, gap_seconds: int = 60)
     """Sessions of events whose address is a valid dotted quad."""
     events = source_events(spark, source_dir).where(ipv4_number(F.col("ip")).isNotNull())
     return sessions(events, gap_seconds)
+
+
+def session_length_by_entry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many sessions of each length a broadcast has, and the share that lasts at least as long."""
+    length = F.unix_seconds("session_end") - F.unix_seconds("session_start")
+    counts = (viewer_sessions(spark, source_dir).groupBy("entry_id", length.alias("length_seconds"))
+              .agg(F.count(F.lit(1)).alias("sessions")))
+    longer = Window.partitionBy("entry_id").orderBy(F.desc("length_seconds"))
+    return counts.withColumn("share_at_least", F.sum("sessions").over(longer)
+                             / F.sum("sessions").over(Window.partitionBy("entry_id")))
+
+
+def exits_after_buffering(spark: SparkSession, source_dir: str, gap_seconds: int = 60) -> DataFrame:
+    """How often viewers leave a broadcast right after buffering, and after smooth playback.
+
+    A viewer leaves at a moment that no other follows within the gap. Whoever was there
+    less than a gap before the latest event may still be watching: that moment is left out.
+    """
+    events = stored_events(spark, source_dir)
+    latest = events.agg(F.max(F.unix_seconds("event_time"))).first()[0]
+    along = Window.partitionBy("ip", "entry_id").orderBy("t")
+    following = F.lead("t").over(along)
+    counted = (moments(events.where(ipv4_number(F.col("ip")).isNotNull()))
+               .withColumn("exit", following.isNull() | (following - F.col("t") > gap_seconds))
+               .where(~F.col("exit") | (F.lit(latest) - F.col("t") >= gap_seconds)))
+    buffered, left = F.col("buffered"), F.col("exit")
+    return (counted.groupBy("entry_id")
+            .agg(F.count_if(buffered).alias("buffered_moments"), F.count_if(buffered & left).alias("buffered_exits"),
+                 F.count_if(~buffered).alias("smooth_moments"), F.count_if(~buffered & left).alias("smooth_exits"))
+            .select("entry_id", "buffered_moments", "buffered_exits",
+                    F.try_divide("buffered_exits", "buffered_moments").alias("buffered_exit_rate"),
+                    "smooth_moments", "smooth_exits", F.try_divide("smooth_exits", "smooth_moments").alias("smooth_exit_rate")))

@@ -1,21 +1,16 @@
-"""Log files: the catalog, the archive, the ledger of loaded files, and the
-incremental loads that merge new files into stored hourly totals."""
+"""Log files: the catalog, the archive and the ledger of loaded files."""
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from livebeat.operators import rollups as R
+from livebeat.functions import floor_hour
 from livebeat.operators.store import RollupStore, upgrade_rollup
-from livebeat.plans.ingest import logs_to_events, spread
-from livebeat.operators.geo import RangeLookup, build_ip_ranges
-from livebeat.schemas import MEASURES
 from livebeat.session import run_folder
 from livebeat.sources.archive import archive_files, read_gz_folder, replay_archive, write_archive
 from livebeat.sources.catalog import catalog_files, file_time, hour_id, read_catalog, write_catalog
-from livebeat.sources.geo import read_ip_blocks
 from livebeat.sources.tables import read_log_lines, read_table
 
 ARCHIVE_TTL_HOURS = 3
@@ -54,11 +49,19 @@ def replay_archived_files(spark: SparkSession, source_dir: str, ids: DataFrame |
     return replay_archive(read_table(spark, source_dir, "log_archive"), ids)
 
 
-def _rewrite_hours(table: DataFrame, path: str, hours: list) -> None:
+def _hour_folders(table: DataFrame) -> dict[str, datetime | None]:
+    """The hours of a table stored by ``hour_id``, by the names of their folders.
+
+    Spark writes the names: the driver's own time zone may differ from the session's.
+    """
+    name = F.coalesce(F.date_format("hour_id", "yyyy-MM-dd HH'%3A'mm'%3A'ss"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    return {row[0]: row[1] for row in table.select(name, "hour_id").distinct().collect()}
+
+
+def _rewrite_hours(table: DataFrame, path: str, hours: dict[str, datetime | None]) -> None:
     """Replace the given hours of a table stored by ``hour_id``; hours without rows become empty."""
     table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour_id").parquet(path)
-    for hour in set(hours) - {row[0] for row in table.select("hour_id").distinct().collect()}:
-        name = hour.strftime("%Y-%m-%d %H%%3A%M%%3A%S") if hour else "__HIVE_DEFAULT_PARTITION__"
+    for name in hours.keys() - _hour_folders(table).keys():
         table.limit(0).drop("hour_id").write.mode("overwrite").parquet(f"{path}/hour_id={name}")
 
 
@@ -71,9 +74,10 @@ def expire_archive(spark: SparkSession, archive_path: str, catalog_path: str, no
     # A file without a store time counts as expired.
     fresh = F.coalesce(F.col("stored_at") > cutoff, F.lit(False))
     expired = archive.where(~fresh).select("file_id", "hour_id").checkpoint()
-    hours = [row[0] for row in expired.select("hour_id").distinct().collect()]
+    hours = _hour_folders(expired)
     if hours:
-        losing = F.col("hour_id").isin([hour for hour in hours if hour]) | F.lit(None in hours) & F.col("hour_id").isNull()
+        known = [hour for hour in hours.values() if hour]
+        losing = F.col("hour_id").isin(known) | F.lit(len(known) < len(hours)) & F.col("hour_id").isNull()
         _rewrite_hours(archive.where(losing & fresh).checkpoint(), archive_path, hours)
         _rewrite_hours(catalog.where(losing).join(expired.select("file_id"), "file_id", "left_anti")
                        .select(*catalog.columns).checkpoint(), catalog_path, hours)
@@ -105,28 +109,28 @@ def extend_ledger(ledger: DataFrame, loaded_ids: DataFrame, now: datetime) -> Da
     return latest_loads(ledger).unionByName(new)
 
 
+def first_listed_hour(now: datetime, horizon_hours: int = LEDGER_HORIZON_HOURS) -> Column:
+    """The earliest hour whose files are still listed: the ledger forgets older ones."""
+    return floor_hour(F.lit(now).cast("timestamp")) - F.make_interval(hours=F.lit(horizon_hours))
+
+
 def prune_ledger(ledger: DataFrame, now: datetime, horizon_hours: int) -> DataFrame:
-    """Forget files filed before ``floor_hour(now) - horizon``; the same cut-off
-    bounds ``pending`` so pruned files are never listed again."""
-    cutoff = now.replace(minute=0, second=0, microsecond=0) - timedelta(hours=horizon_hours)
-    hid = hour_id(F.col("file_id"))
-    return latest_loads(ledger.where(hid.isNotNull() & (hid >= F.lit(cutoff).cast("timestamp"))))
+    """Forget files filed before the first hour that ``pending`` lists."""
+    return latest_loads(ledger.where(hour_id(F.col("file_id")) >= first_listed_hour(now, horizon_hours)))
 
 
-def pending(catalog: DataFrame, ledger: DataFrame, first_hour: datetime, last_hour: datetime) -> DataFrame:
+def pending(catalog: DataFrame, ledger: DataFrame, first_hour: Column, last_hour: Column) -> DataFrame:
     """Registered files of hours ``first..last`` not yet in the ledger."""
-    chosen = catalog.where(F.col("hour_id").between(F.lit(first_hour).cast("timestamp"),
-                                                    F.lit(last_hour).cast("timestamp")))
+    chosen = catalog.where(F.col("hour_id").between(first_hour, last_hour))
     return chosen.join(ledger.select("file_id"), "file_id", "left_anti").select("file_id", "hour_id")
 
 
-# Hours listed by the pending-files query: every hour of the catalog.
-ALL_HOURS = (datetime(2000, 1, 1), datetime(2100, 1, 1))
-
-
 def pending_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files of all hours that the ledger still covers and that it does not name."""
+    now = data_clock(spark, source_dir)
     catalog = catalog_files(read_log_lines(spark, source_dir), read_table(spark, source_dir, "log_archive"))
-    return pending(catalog, read_table(spark, source_dir, "file_ledger"), *ALL_HOURS)
+    return pending(catalog, read_table(spark, source_dir, "file_ledger"), first_listed_hour(now),
+                   F.lit(now).cast("timestamp"))
 
 
 def extend_file_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,61 +145,9 @@ def prune_file_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
                         LEDGER_HORIZON_HOURS)
 
 
-# -- incremental loads -------------------------------------------------------
+# -- stored totals of earlier runs --------------------------------------------
 
 def seed_store(spark: SparkSession, source_dir: str, store: RollupStore, name: str = "entry_hourly") -> None:
     """Copy the stored hourly totals of earlier runs into the store, upgraded."""
     history = upgrade_rollup(read_table(spark, source_dir, "rollup_history"))
     store.write_hours(name, history)
-
-
-def load_new(spark: SparkSession, lines: DataFrame, ranges: DataFrame, ledger_path: str,
-             store: RollupStore, now: datetime) -> DataFrame:
-    """Load files not yet in the ledger: merge their hourly totals into the
-    store and record them. Returns the loaded file ids."""
-    ledger = spark.read.parquet(ledger_path)
-    new_ids = lines.select("file_id").distinct().join(ledger.select("file_id"), "file_id", "left_anti").checkpoint()
-    if new_ids.limit(1).count() == 0:
-        return new_ids
-    new_lines = lines.join(F.broadcast(new_ids) if new_ids.count() < 100_000 else new_ids, "file_id", "left_semi")
-    delta = R.entry_hourly(logs_to_events(new_lines, ranges))
-    store.add("entry_hourly", delta, HOURLY_KEYS, written_at=now)
-    new_ids.withColumn("loaded_at", F.lit(now).cast("timestamp")).write.mode("append").parquet(ledger_path)
-    return new_ids
-
-
-def load_new_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge files missing from the ledger into the stored hourly totals."""
-    folder = run_folder(spark, "load")
-    store = RollupStore(spark, f"{folder}/rollups")
-    seed_store(spark, source_dir, store)
-    read_table(spark, source_dir, "file_ledger").write.parquet(f"{folder}/ledger")
-    ranges = RangeLookup(build_ip_ranges(read_ip_blocks(spark, source_dir)))
-    load_new(spark, spread(read_log_lines(spark, source_dir)), ranges, f"{folder}/ledger", store,
-             data_clock(spark, source_dir))
-    return store.read("entry_hourly").select(*HOURLY_KEYS, *MEASURES, "written_at")
-
-
-def incremental_cycles_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the catalog hour by hour, each cycle merging its files into the
-    stored hourly totals and recording them in the ledger."""
-    folder = run_folder(spark, "cycles")
-    store = RollupStore(spark, f"{folder}/rollups")
-    ledger_path = f"{folder}/ledger"
-    spark.createDataFrame([], "file_id string, loaded_at timestamp").write.parquet(ledger_path)
-    lines = read_log_lines(spark, source_dir)
-    ranges = RangeLookup(build_ip_ranges(read_ip_blocks(spark, source_dir)))
-    catalog = catalog_files(lines).where(F.col("hour_id").isNotNull())
-    hours = [r[0] for r in catalog.select("hour_id").distinct().orderBy("hour_id").collect()]
-    stats = []
-    for hour in hours:
-        files = catalog.where(F.col("hour_id") == F.lit(hour).cast("timestamp")).select("file_id")
-        batch = lines.join(files, "file_id", "left_semi")
-        loaded = load_new(spark, batch, ranges, ledger_path, store, hour)
-        n_files = loaded.count()
-        events = logs_to_events(batch.join(loaded, "file_id", "left_semi"), ranges).count() if n_files else 0
-        totals = store.read("entry_hourly")
-        sums = totals.agg(F.sum("plays"), F.sum("alive")).first() if totals is not None else (0, 0)
-        stats.append((hour, n_files, events, int(sums[0] or 0), int(sums[1] or 0)))
-    return spark.createDataFrame(stats, "hour_id timestamp, files bigint, events bigint, "
-                                        "total_plays bigint, total_alive bigint")

@@ -5,6 +5,10 @@ from __future__ import annotations
 from livebeat.plans.event_sql import (
     ENTRY_10S_CTE, ENTRY_HOURLY_CTE, MEASURE_SUMS, PEAKS_CTE, indicators_sql, ipv4_number, ratio, with_events,
 )
+from livebeat.plans.history_sql import (
+    AUDIT_STORED_ROLLUP_SQL, EXITS_AFTER_BUFFERING_SQL, REPORT_ENTRY_TOTAL_STORED_SQL, SESSION_LENGTH_BY_ENTRY_SQL,
+    WITHDRAW_LOG_FILES_SQL,
+)
 from livebeat.plans.reports import ALL_FROM, ALL_TO
 
 EVENT_COLS = ("file_id, line_no, event_time, partner_id, entry_id, country, city, referrer, plays, alive, "
@@ -242,6 +246,11 @@ ORACLE_SQL = {
     "partner_hourly_peak": PARTNER_HOURLY_PEAK_SQL,
     "exact_unique_viewers": EXACT_UNIQUE_VIEWERS_SQL,
     "viewer_sessions": VIEWER_SESSIONS_SQL,
+    "session_length_by_entry": SESSION_LENGTH_BY_ENTRY_SQL,
+    "exits_after_buffering": EXITS_AFTER_BUFFERING_SQL,
+    "report_entry_total_stored": REPORT_ENTRY_TOTAL_STORED_SQL,
+    "audit_stored_rollup": AUDIT_STORED_ROLLUP_SQL,
+    "withdraw_log_files": WITHDRAW_LOG_FILES_SQL,
     "report_entry_total_live": REPORT_ENTRY_TOTAL_LIVE_SQL,
     "report_entry_total_past": REPORT_ENTRY_TOTAL_PAST_SQL,
     "report_partner_total_live": REPORT_PARTNER_TOTAL_LIVE_SQL,
@@ -268,7 +277,7 @@ FROM (SELECT DISTINCT file_id FROM log_lines) l FULL JOIN (SELECT DISTINCT file_
   ON l.file_id = a.file_id"""
 PENDING_FILES_SQL = f"""
 SELECT file_id, hour_id FROM ({REGISTER_LOG_FILES_SQL}) c
-WHERE hour_id BETWEEN TIMESTAMP '2000-01-01' AND TIMESTAMP '2100-01-01'
+WHERE hour_id BETWEEN date_trunc('hour', {DATA_CLOCK}) - INTERVAL 9 HOUR AND {DATA_CLOCK}
   AND file_id NOT IN (SELECT file_id FROM file_ledger)"""
 EXTEND_FILE_LEDGER_SQL = f"""
 SELECT file_id, max(loaded_at) AS loaded_at FROM file_ledger GROUP BY file_id
@@ -372,6 +381,7 @@ ORACLE_SQL.update({
     "stream_entry_10s": ROLLUP_ENTRY_10S_SQL,
     "stream_location_10s": ROLLUP_LOCATION_10S_SQL,
     "stream_hourly_rollups": ROLLUP_ENTRY_HOURLY_SQL,
+    "stream_referrer_hourly": ROLLUP_REFERRER_HOURLY_SQL,
     "stream_hourly_peaks": ROLLUP_ENTRY_HOURLY_PEAK_SQL,
     "stream_late_events": ROLLUP_ENTRY_HOURLY_SQL,
     "stream_partner_entries": ROLLUP_PARTNER_ENTRIES_SQL,

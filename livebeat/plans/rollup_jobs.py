@@ -7,6 +7,7 @@ from the merged ten-second totals, and the partner registry.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -126,12 +127,11 @@ def store_registry(store: RollupStore, rows: DataFrame) -> None:
     merged.checkpoint().write.mode("overwrite").parquet(path)
 
 
-def summarize(store: RollupStore) -> DataFrame:
+def summarize(spark: SparkSession, read: Callable[[str], DataFrame | None]) -> DataFrame:
     """One row per stored table: row count and, for measure tables, the sums."""
-    spark = store.spark
     parts = []
     for name in ROLLUP_KEYS:
-        table = store.read(name)
+        table = read(name)
         if table is None:
             continue
         if name in MEASURE_TABLES:
@@ -157,4 +157,4 @@ def run_aggregation_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
     paths = run_ingest(spark, source_dir, f"{folder}/ingest")
     store = RollupStore(spark, f"{folder}/rollups")
     store_cycle(store, read_events(spark, paths["events"]))
-    return summarize(store)
+    return summarize(spark, store.read)

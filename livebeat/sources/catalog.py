@@ -19,6 +19,11 @@ def hour_id(file_id: Column) -> Column:
                   F.try_to_timestamp(head, F.lit("yyyyMMddHH")))
 
 
+def file_hour(file_id: Column) -> Column:
+    """The hour a file is filed under as yyyyMMddHH text, or ``none``."""
+    return F.coalesce(F.date_format(hour_id(file_id), "yyyyMMddHH"), F.lit("none"))
+
+
 def file_time(file_id: Column) -> Column:
     """The full rotation stamp ``yyyyMMddHHmmss`` (UTC), or null."""
     stamp = file_stamp(file_id)

@@ -4,44 +4,51 @@ Log files arrive in a folder; a file stream source with a declared schema
 picks each file up once (the checkpoint remembers which), and ``foreachBatch``
 runs one aggregation cycle per micro-batch:
 
-1. Lines an earlier batch already loaded are dropped (stream ledger).
-2. The batch is parsed once; events and rejects go to their sinks, stored
-   under the batch id so a re-run batch replaces its own output.
-3. Each measure rollup keeps the batch's delta under (hour, batch id); the
-   touched hours are then recomputed from all their deltas and replace the
-   stored rows. A late line thus adds to its hour; nothing is dropped for
-   lateness and a replayed batch never counts twice.
-4. Hourly peaks are taken from the recomputed ten-second totals of touched
-   hours, and the (partner, entry) registry keeps each pair's latest hour.
-5. The live state tables keep only buckets within a horizon of the clock;
-   rows leave the state only after they were saved.
+1. Lines an earlier batch already loaded are dropped. Loaded lines are kept as
+   ranges by the hour of their file, so a batch reads those of its own files' hours.
+2. The batch is parsed once; events and rejects go to their tables.
+3. The batch's sums are added to the stored totals of the hours it touches. A
+   late line thus adds to its own hour; nothing is dropped for lateness.
+4. Hourly peaks are taken from the new ten-second totals of those hours, and the
+   (partner, entry) registry gains the pairs seen in them.
+5. All of this becomes visible in one step, together with the batch's number and
+   the clock. A batch that runs again after a stop is skipped if it was complete.
+
+What one batch reads and writes follows its own hours, not the service's age.
+Live state is what the stored totals hold within a horizon of the clock.
 """
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from livebeat.functions import floor_hour
 from livebeat.operators import rollups as R
 from livebeat.operators.geo import RangeLookup
-from livebeat.operators.store import RollupStore, replace_by_key
-from livebeat.plans.ingest import events_from_parsed, parsed_distinct_lines, rejects_from_parsed, write_events
+from livebeat.operators.snapshots import Change, SnapshotStore
+from livebeat.operators.store import hour_key
+from livebeat.plans.ingest import events_from_parsed, parsed_distinct_lines, rejects_from_parsed
 from livebeat.plans.rollup_jobs import ROLLUP_KEYS
-from livebeat.plans.stored import compact_deltas, write_delta
-from livebeat.schemas import EVENT_COLUMNS, LOG_LINES, STORED_EVENTS
+from livebeat.schemas import EVENT_COLUMNS, LOG_LINES
+from livebeat.session import stored
+from livebeat.sources.catalog import file_hour
 
-DELTA_TABLES = {
+SUMMED_TABLES = {
     "entry_10s": R.entry_10s,
     "entry_hourly": R.entry_hourly,
     "location_10s": R.location_10s,
     "referrer_hourly": R.referrer_hourly,
     "partner_hourly": R.partner_hourly,
 }
+# Loaded lines are noted as ranges within blocks of so many line numbers.
+LINE_BLOCK = 4096
 
 
 @dataclass
@@ -57,131 +64,129 @@ def read_log_stream(spark: SparkSession, landing: str, files_per_batch: int = 4)
             .parquet(landing))
 
 
+def line_block() -> Column:
+    return F.floor(F.col("line_no") / LINE_BLOCK)
+
+
+def line_ranges(lines: DataFrame) -> DataFrame:
+    """Line numbers as ranges (file_id, block, first_line, last_line) without gaps."""
+    block = Window.partitionBy("file_id", "block").orderBy("line_no")
+    return (lines.select("file_id", line_block().alias("block"), "line_no").distinct()
+            .withColumn("run", F.col("line_no") - F.row_number().over(block))
+            .groupBy("file_id", "block", "run").agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+            .drop("run"))
+
+
 class AggregationService:
-    """State and sinks of the streaming service, kept below ``root``."""
+    """Tables of the streaming service, kept below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, lookup: RangeLookup,
                  horizons: Horizons | None = None, now: datetime | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.store = RollupStore(spark, f"{self.root}/tables")
+        self.store = SnapshotStore(spark, f"{root.rstrip('/')}/tables")
         self.lookup = lookup
         self.horizons = horizons or Horizons()
         self.fixed_now = now
 
-    # -- paths
-    def sink(self, name: str) -> str:
-        return f"{self.root}/sinks/{name}"
-
-    def _exists(self, path: str) -> bool:
-        hpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(hpath)
-
     # -- one micro-batch
     def process(self, lines: DataFrame, batch_id: int) -> None:
-        lines = self._unseen(lines, batch_id)
-        parsed = parsed_distinct_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        change = self.store.change()
+        if change.after["notes"].get("batch", -1) >= batch_id:
+            return
+        parsed = parsed_distinct_lines(self._unseen(change, lines)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if parsed.limit(1).count() == 0:
-                return
-            self._record_files(parsed, batch_id)
-            events = events_from_parsed(parsed, self.lookup).withColumn("batch_id", F.lit(batch_id))
-            write_events(events.drop("batch_id"), f"{self.sink('events')}/batch_id={batch_id}")
-            (rejects_from_parsed(parsed).write.mode("overwrite")
-             .parquet(f"{self.sink('rejects')}/batch_id={batch_id}"))
-            # A batch of rejects alone leaves no file to take a schema from.
-            stored_events = self.spark.read.schema(STORED_EVENTS).parquet(f"{self.sink('events')}/batch_id={batch_id}")
-            if stored_events.limit(1).count() == 0:
-                return
-            latest = parsed.where(F.col("reason").isNull()).agg(F.max("log_time")).first()[0]
-            with ThreadPoolExecutor(max_workers=2) as pool:
-                registry = pool.submit(self._update_registry, stored_events)
-                hours = self._update_rollups(stored_events, batch_id)
-                registry.result()
-            self._update_state(stored_events, hours, self.clock(latest))
+            change.add("loaded_lines", line_ranges(parsed), file_hour(F.col("file_id")))
+            change.add("rejects", rejects_from_parsed(parsed), file_hour(F.col("file_id")))
+            known = {hour: len(parts) for hour, parts in change.hours("events").items()}
+            hours = change.add("events", events_from_parsed(parsed, self.lookup))
+            if hours:
+                new = [part for hour in hours for part in change.hours("events")[hour][known.get(hour, 0):]]
+                self._update_rollups(change, change.read_parts("events", new), hours)
+                latest = parsed.where(F.col("reason").isNull()).agg(F.max(F.unix_seconds("log_time"))).first()[0]
+                change.note("clock", max(latest, change.after["notes"].get("clock", latest)))
+            change.note("batch", batch_id)
+            change.publish()
         finally:
             parsed.unpersist()
 
-    def _unseen(self, lines: DataFrame, batch_id: int) -> DataFrame:
+    def _unseen(self, change: Change, lines: DataFrame) -> DataFrame:
         """Drop lines that an earlier batch loaded; later parts of a file stay."""
-        ledger = self.sink("ledger")
-        if not self._exists(ledger):
+        if not change.hours("loaded_lines"):
             return lines
-        seen = self.spark.read.parquet(ledger).where(F.col("batch_id") < batch_id).select("file_id", "line_no")
-        return lines.join(seen, ["file_id", "line_no"], "left_anti")
-
-    def _record_files(self, parsed: DataFrame, batch_id: int) -> None:
-        (parsed.select("file_id", "line_no")
-         .write.mode("overwrite").parquet(f"{self.sink('ledger')}/batch_id={batch_id}"))
-
-    def _update_rollups(self, events: DataFrame, batch_id: int) -> list[str]:
-        """Keep each rollup's delta, recompute the touched hours from all their
-        deltas, and refresh those hours' peaks. Returns the touched hours."""
-        touched = [r[0] for r in events.select(F.date_format("event_time", "yyyyMMddHH")).distinct().collect()]
+        hours = [row[0] for row in lines.select(file_hour(F.col("file_id"))).distinct().collect()]
+        seen = change.read("loaded_lines", hours).alias("seen")
+        same = ((F.col("lines.file_id") == F.col("seen.file_id")) & (line_block() == F.col("block"))
+                & F.col("line_no").between(F.col("first_line"), F.col("last_line")))
+        return lines.alias("lines").join(seen, same, "left_anti")
+
+    def _update_rollups(self, change: Change, events: DataFrame, hours: list[str]) -> None:
+        """Add a batch's events to the stored totals of the hours they fall into."""
+        def add_sums(name: str) -> None:
+            keys = ROLLUP_KEYS[name]
+            change.merge(name, SUMMED_TABLES[name](events),
+                         lambda old, new: R.sum_rows(old.unionByName(new), keys).select(*old.columns), hours)
 
-        def refresh(name: str) -> None:
-            write_delta(self.store, name, DELTA_TABLES[name](events), batch_id)
-            compact_deltas(self.store, name, ROLLUP_KEYS[name], touched)
+        def add_pairs() -> None:
+            pairs = events.select("partner_id", "entry_id", floor_hour(F.col("event_time")).alias("event_time")).distinct()
+            change.merge("partner_entries", pairs, lambda old, new: old.unionByName(new).distinct(), hours)
 
-        # The five tables are independent: their jobs run side by side.
-        with ThreadPoolExecutor(max_workers=len(DELTA_TABLES)) as pool:
-            for done in [pool.submit(refresh, name) for name in DELTA_TABLES]:
-                done.result()
-        self.store.write_hours("entry_hourly_peak", R.hourly_peaks(self.store.read("entry_10s", touched)))
-        return touched
-
-    def _update_registry(self, events: DataFrame) -> None:
-        path = self.store.path("partner_entries")
-        rows = R.partner_entries(events)
-        if self._exists(path):
-            old = self.spark.read.parquet(path)
-            rows = old.unionByName(rows).groupBy("partner_id", "entry_id").agg(F.max("event_time").alias("event_time"))
-        rows.checkpoint().write.mode("overwrite").parquet(path)
-
-    def clock(self, latest: datetime) -> datetime:
-        """The fixed clock, or the latest log time seen so far (never moving back)."""
-        if self.fixed_now is not None:
-            return self.fixed_now
-        path = f"{self.root}/clock"
-        if self._exists(path):
-            before = self.spark.read.parquet(path).first()[0]
-            latest = max(latest, before) if before else latest
-        self.spark.createDataFrame([(latest,)], "now timestamp").write.mode("overwrite").parquet(path)
-        return latest
-
-    def _update_state(self, events: DataFrame, hours: list[str], now: datetime) -> None:
-        """Refresh the live state with the saved totals of touched buckets, then
-        forget buckets older than the horizons."""
-        cut_10s = now.replace(second=0, microsecond=0) - timedelta(minutes=self.horizons.ten_second_minutes)
-        cut_hour = now.replace(minute=0, second=0, microsecond=0) - timedelta(hours=self.horizons.hourly_hours)
-
-        def refresh(name: str, cut: datetime) -> None:
-            keys = ROLLUP_KEYS[name]
-            touched = events.select(R.bucket("10s" if name.endswith("_10s") else "hour").alias("event_time"),
-                                    "entry_id").distinct()
-            saved = self.store.read(name, hours).join(touched, keys, "left_semi")
-            path = f"{self.root}/state/{name}"
-            state = saved if not self._exists(path) else replace_by_key(
-                self.spark.read.parquet(path), saved, keys)
-            state.where(F.col("event_time") >= F.lit(cut).cast("timestamp")).checkpoint() \
-                .write.mode("overwrite").parquet(path)
-
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            for done in [pool.submit(refresh, "entry_10s", cut_10s), pool.submit(refresh, "entry_hourly", cut_hour)]:
+        # The tables are independent: their jobs run side by side.
+        with ThreadPoolExecutor(max_workers=len(SUMMED_TABLES) + 1) as pool:
+            for done in [pool.submit(add_pairs), *[pool.submit(add_sums, name) for name in SUMMED_TABLES]]:
                 done.result()
+        change.replace("entry_hourly_peak", R.hourly_peaks(change.read("entry_10s", hours)), hours)
+
+    def withdraw(self, ids: DataFrame) -> None:
+        """Take log files (file_id) back out of all tables, as if they had never been loaded.
+
+        The hours that the files' events touched are summed again from the events
+        that remain, so peaks may fall and keys without events go. Ids that were
+        never loaded change nothing. The files can be loaded again afterwards.
+        """
+        ids = stored(ids.select("file_id").distinct(), "withdrawn-files")
+        change = self.store.change()
+        if not change.hours("loaded_lines"):
+            return
+        filed = [row[0] for row in ids.select(file_hour(F.col("file_id"))).distinct().collect()]
+        for name in ("loaded_lines", "rejects"):
+            rest = change.read(name, filed).join(ids, "file_id", "left_anti")
+            change.replace(name, rest, filed, file_hour(F.col("file_id")))
+        if change.hours("events"):
+            gone = change.read("events").select("file_id", "event_time").join(ids, "file_id", "left_semi")
+            hours = [row[0] for row in gone.select(hour_key(F.col("event_time"))).distinct().collect()]
+            rest = change.read("events", hours).join(ids, "file_id", "left_anti").select(*EVENT_COLUMNS)
+            change.replace("events", rest, hours)
+            for name in [*SUMMED_TABLES, "partner_entries"]:
+                change.drop(name, hours)
+            self._update_rollups(change, change.read("events", hours), hours)
+        change.publish()
 
     # -- results
-    def table(self, name: str) -> DataFrame:
-        return self.store.read(name)
+    def table(self, name: str) -> DataFrame | None:
+        """A stored rollup; of the registry, each pair with its latest hour."""
+        rows = self.store.read(name)
+        if name == "partner_entries" and rows is not None:
+            return rows.groupBy("partner_id", "entry_id").agg(F.max("event_time").alias("event_time"))
+        return rows
+
+    def clock(self) -> int:
+        """The fixed clock, or the latest log time seen so far, in epoch seconds."""
+        return int(self.fixed_now.timestamp()) if self.fixed_now else self.store.note("clock", 0)
 
     def state(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/state/{name}")
+        """Live totals: buckets from the horizon before the clock on."""
+        now = self.clock()
+        cut = (now - now % 60 - 60 * self.horizons.ten_second_minutes if name.endswith("_10s")
+               else now - now % 3600 - 3600 * self.horizons.hourly_hours)
+        first = time.strftime("%Y%m%d%H", time.gmtime(cut))
+        hours = [hour for hour in self.store.hours(name) if hour >= first]
+        return self.store.read(name, hours).where(F.col("event_time") >= F.timestamp_seconds(F.lit(cut)))
 
     def events(self) -> DataFrame:
-        return self.spark.read.parquet(self.sink("events")).select(*EVENT_COLUMNS)
+        return self.store.read("events").select(*EVENT_COLUMNS)
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(self.sink("rejects")).drop("batch_id")
+        return self.store.read("rejects")
 
 
 def start(service: AggregationService, landing: str, checkpoint: str, files_per_batch: int = 4,

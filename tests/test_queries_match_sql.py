@@ -2,7 +2,7 @@
 
 import pytest
 
-from livebeat.plans import (analytics, files, geodata, ingest, quality, reports, requests, rollup_jobs,
+from livebeat.plans import (analytics, files, geodata, history, ingest, loads, quality, reports, requests, rollup_jobs,
                             stored)
 from livebeat.plans.oracle import ORACLE_SQL
 from tests.frames import compare, data_dir, duck
@@ -42,6 +42,11 @@ QUERIES = {
     "partner_hourly_peak": analytics.partner_hourly_peak,
     "exact_unique_viewers": analytics.exact_unique_viewers,
     "viewer_sessions": analytics.viewer_sessions,
+    "session_length_by_entry": analytics.session_length_by_entry,
+    "exits_after_buffering": analytics.exits_after_buffering,
+    "report_entry_total_stored": history.report_entry_total_stored,
+    "audit_stored_rollup": history.audit_stored_rollup,
+    "withdraw_log_files": history.withdraw_log_files,
     "report_entry_total_live": reports.report_entry_total_live,
     "report_entry_total_past": reports.report_entry_total_past,
     "report_partner_total_live": reports.report_partner_total_live,
@@ -57,7 +62,7 @@ QUERIES = {
     "extend_file_ledger": files.extend_file_ledger,
     "prune_file_ledger": files.prune_file_ledger,
     "expire_archived_logs": files.expire_archived_logs,
-    "load_new_files": files.load_new_files,
+    "load_new_files": loads.load_new_files,
     "upgrade_rollup_schema": stored.upgrade_rollup_schema,
     "upsert_hourly_rollup": stored.upsert_hourly_rollup,
     "merge_hourly_rollup": stored.merge_hourly_rollup,
@@ -67,7 +72,7 @@ QUERIES = {
     "validate_report_requests": requests.validate_report_requests,
 }
 # Slow multi-cycle jobs are checked at the smallest scale only.
-SMALL_ONLY = {"incremental_cycles_by_hour": files.incremental_cycles_by_hour}
+SMALL_ONLY = {"incremental_cycles_by_hour": loads.incremental_cycles_by_hour}
 
 
 @pytest.fixture(scope="module")

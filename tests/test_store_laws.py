@@ -74,8 +74,8 @@ def test_peaks_come_from_merged_totals(spark):
 
 def test_gunzip_lines_keeps_complete_lines_of_a_cut_file():
     blob = gzip_text([f"line {i} " + "x" * 50 for i in range(2000)])
-    assert len(gunzip_lines(blob)) == 2000
-    cut = gunzip_lines(blob[: len(blob) // 2])
+    assert len(list(gunzip_lines(blob))) == 2000
+    cut = list(gunzip_lines(blob[: len(blob) // 2]))
     assert 0 < len(cut) < 2000 and cut == [f"line {i} " + "x" * 50 for i in range(len(cut))]
-    assert gunzip_lines(b"") == [] and gunzip_lines(None) == []
-    assert gunzip_lines(b"not gzip at all") == []
+    assert list(gunzip_lines(b"")) == [] and list(gunzip_lines(None)) == []
+    assert list(gunzip_lines(b"not gzip at all")) == []

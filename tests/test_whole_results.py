@@ -27,9 +27,9 @@ def test_buffering_sums_lose_no_value(spark):
 
 
 def test_all_gzip_members_are_read():
-    assert gunzip_lines(gzip.compress(b"a\nb\n") + gzip.compress(b"c\n")) == ["a", "b", "c"]
-    assert gunzip_lines(gzip.compress(b"a\nb\n") + gzip.compress(b"c\n" * 50)[:-9]) [:2] == ["a", "b"]
-    assert gunzip_lines(b"") == []
+    assert list(gunzip_lines(gzip.compress(b"a\nb\n") + gzip.compress(b"c\n"))) == ["a", "b", "c"]
+    assert list(gunzip_lines(gzip.compress(b"a\nb\n") + gzip.compress(b"c\n" * 50)[:-9])) [:2] == ["a", "b"]
+    assert list(gunzip_lines(b"")) == []
 
 
 def test_numbers_do_not_end_in_a_newline(spark):
