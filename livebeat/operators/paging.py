@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
+
+from livebeat.session import stored
 
 
 def page(df: DataFrame, order: list[Column], size: int | None, index: int | None) -> DataFrame:
@@ -22,3 +26,19 @@ def with_count(df: DataFrame, counted: DataFrame, name: str = "total_count") ->
     The count is a scalar subquery, computed once and read as a constant.
     """
     return df.withColumn(name, counted.agg(F.count(F.lit(1))).scalar())
+
+
+def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Number each key's rows from 1 in ``order`` (``row_no``) and count them (``rows``).
+
+    Rows are dealt by ranges of key and order, so a key with very many rows is
+    numbered by many tasks: each range on its own, after the rows of those before it.
+    """
+    ranges = stored(df.repartitionByRange(*keys, *order).withColumn("range", F.spark_partition_id()), "ranges")
+    whole = Window.partitionBy(*keys)
+    sizes = (ranges.groupBy(*keys, "range").agg(F.count(F.lit(1)).alias("size"))
+             .withColumn("before", F.sum("size").over(whole.orderBy("range")) - F.col("size"))
+             .withColumn("rows", F.sum("size").over(whole)).drop("size"))
+    within = F.row_number().over(Window.partitionBy(*keys, "range").orderBy(*order))
+    return (ranges.withColumn("row_no", within).join(sizes, [*keys, "range"])
+            .withColumn("row_no", F.col("row_no") + F.col("before")).drop("range", "before"))

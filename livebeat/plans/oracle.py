@@ -193,7 +193,8 @@ REPORT_ENTRY_GEO_TIMELINE_SQL = with_events(
        {indicators_sql('l.')}, count(*) OVER () AS total_count
     FROM (SELECT entry_id, event_time, upper(country) AS country, upper(city) AS city, {MEASURE_SUMS}
           FROM events GROUP BY entry_id, event_time, events.country, events.city) l
-    LEFT JOIN (SELECT DISTINCT country, latitude, longitude FROM country_coords) c ON c.country = l.country
+    LEFT JOIN (SELECT country, unnest(min(struct_pack(latitude, longitude))) FROM country_coords GROUP BY country) c
+      ON c.country = l.country
     LEFT JOIN (SELECT country_name AS country, city, round(arg_min(latitude, ip_from), 4) AS latitude,
                       round(arg_min(longitude, ip_from), 4) AS longitude
                FROM ip_blocks WHERE country_name IS NOT NULL AND city IS NOT NULL GROUP BY 1, 2) y

@@ -16,7 +16,7 @@ from livebeat.operators import rollups as R
 from livebeat.operators.geo import derive_city_coordinates
 from livebeat.operators.paging import page, with_count
 from livebeat.plans.ingest import source_events, stored_events
-from livebeat.sources.geo import read_country_coordinates, read_ip_blocks
+from livebeat.sources.geo import any_country_coordinates, read_ip_blocks
 
 # Orders accepted by the geo timeline; anything else sorts by time.
 ORDER_BY_METRIC = {"-plays": "plays", "-audience": "audience"}
@@ -212,7 +212,7 @@ def report_entry_timeline_string(spark: SparkSession, source_dir: str) -> DataFr
 def report_entry_geo_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     events = stored_events(spark, source_dir)
     cities = derive_city_coordinates(read_ip_blocks(spark, source_dir))
-    return entry_geo_timeline(R.location_10s(events), read_country_coordinates(spark, source_dir), cities,
+    return entry_geo_timeline(R.location_10s(events), any_country_coordinates(spark, source_dir), cities,
                               ALL_ENTRIES, ALL_FROM, ALL_TO, order_by="-audience")
 
 

@@ -1,25 +1,33 @@
 """Report requests received by the service: validation, and answering a
 whole table of requests in one batch run.
 
-Answering joins the requests to the rollups instead of looping over them:
-each request's entry ids are exploded into rows and equi-joined on entry_id
-(or partner_id), with the time range as a residual condition, so one Spark
-job serves every request.
+Answering joins the requests to the stored rollups instead of looping over them:
+each request's entry ids are exploded into rows and joined by entry (or account)
+and time, so one run serves every request.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from livebeat.functions import epoch_seconds, floor10_seconds, ratio
 from livebeat.operators import rollups as R
 from livebeat.operators.geo import derive_city_coordinates
+from livebeat.operators.paging import number_rows
 from livebeat.plans.ingest import stored_events
 from livebeat.plans.reports import ORDER_BY_METRIC, REGISTRY_TTL_HOURS
-from livebeat.session import run_folder
-from livebeat.sources.geo import read_country_coordinates, read_ip_blocks
+from livebeat.plans.rollup_jobs import cycle_tables
+from livebeat.schemas import MEASURES
+from livebeat.session import run_folder, stored
+from livebeat.sources.geo import any_country_coordinates, read_ip_blocks
 from livebeat.sources.tables import read_table
 
+HOUR = 3600
+DAY = 24 * HOUR
+
 # The report types the service knows, by their wire names.
 REPORT_TYPES = ["ENTRY_TOTAL", "PARTNER_TOTAL", "ENTRY_TIME_LINE", "ENTRY_GEO_TIME_LINE",
                 "ENTRY_SYNDICATION_TOTAL", "LIVE_ENTRIES"]
@@ -71,16 +79,45 @@ def _ids(requests: DataFrame) -> DataFrame:
             .where(F.col("entry_id") != ""))
 
 
-def _f10(c: str) -> Column:
-    return floor10_seconds(F.col(c))
+def _span(first: Column, last: Column, step: int) -> Column:
+    """Times from ``first`` to ``last`` in steps; none if ``first`` comes later."""
+    return F.when(first <= last, F.sequence(first, last, F.lit(step).cast("long"))).otherwise(F.array().cast("array<long>"))
+
+
+def _pieces(first: Column, last: Column) -> Column:
+    """The hours that start between two times, as whole days and the hours around them."""
+    first, end = F.ceil(first / HOUR) * HOUR, F.floor(last / HOUR) * HOUR + HOUR
+    day, last_day = F.ceil(first / DAY) * DAY, F.floor(end / DAY) * DAY
+    has_days = day < last_day
+    hours = F.when(has_days, F.concat(_span(first, day - HOUR, HOUR), _span(last_day, end - HOUR, HOUR))).otherwise(
+        _span(first, end - HOUR, HOUR))
+    days = F.when(has_days, _span(day, last_day - DAY, DAY)).otherwise(F.array().cast("array<long>"))
+    return F.concat(F.transform(hours, lambda start: F.struct(F.lit("hour").alias("grain"), start.alias("start"))),
+                    F.transform(days, lambda start: F.struct(F.lit("day").alias("grain"), start.alias("start"))))
 
 
-def _in_range(t: Column) -> Column:
-    return t.between(_f10("from_time"), _f10("to_time"))
+def _by_piece(hourly: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
+    """Hourly rows, and the same summed up by day."""
+    start = epoch_seconds(F.col("event_time"))
+    grains = [hourly.groupBy(*keys, F.lit(grain).alias("grain"), (start - start % size).alias("start")).agg(*aggs)
+              for grain, size in (("hour", HOUR), ("day", DAY))]
+    return grains[0].unionByName(grains[1])
 
 
-def _in_hours(t: Column) -> Column:
-    return (t > F.col("from_time")) & (t <= F.col("to_time"))
+def _over_hours(requests: DataFrame, hourly: DataFrame, keys: list[str], aggs: list[Column], first: Column,
+                last: Column) -> DataFrame:
+    """Each request's rows over the hours that start from ``first`` to ``last``: one per whole day
+    and one per hour at the ends, not one per stored hour."""
+    pieces = requests.select("*", F.explode(_pieces(first, last)).alias("piece")).select("*", "piece.*").drop("piece")
+    return pieces.join(_by_piece(hourly, keys, aggs), [keys[0], "grain", "start"])
+
+
+def _in_hours_of(requests: DataFrame, rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Ten-second rows of each request's entries from ``first`` to ``last``, found by entry and hour."""
+    time = epoch_seconds(F.col("event_time"))
+    wanted = requests.select("*", F.explode(_span(F.floor(first / HOUR) * HOUR, last, HOUR)).alias("hour"))
+    return (wanted.join(rows.withColumn("hour", time - time % HOUR), ["entry_id", "hour"])
+            .where(time.between(first, last)).drop("hour"))
 
 
 def _answer(df: DataFrame, **cols: Column) -> DataFrame:
@@ -97,7 +134,7 @@ def _answer(df: DataFrame, **cols: Column) -> DataFrame:
     return df.select(*out)
 
 
-def _sums_to_k(df: DataFrame) -> dict[str, Column]:
+def _indicators(df: DataFrame) -> dict[str, Column]:
     beats = F.col("plays") + F.col("alive") + F.col("dvr_alive")
     return {"audience": F.col("alive").cast("long"), "dvr_audience": F.col("dvr_alive").cast("long"),
             "seconds_viewed": (F.lit(10) * (F.col("alive") + F.col("dvr_alive"))).cast("long"),
@@ -105,116 +142,156 @@ def _sums_to_k(df: DataFrame) -> dict[str, Column]:
             "avg_bitrate": ratio(F.col("bitrate"), F.col("bitrate_count"), 1)}
 
 
-def answer(requests: DataFrame, tables: dict[str, DataFrame], countries: DataFrame,
-           cities: DataFrame) -> DataFrame:
-    """Answer every valid request; one set of rows per request, tagged with
-    its id. ``tables`` holds entry_10s, entry_hourly, location_10s,
-    referrer_hourly, partner_hourly, entry_hourly_peak and partner_entries."""
-    valid = requests.where(rejection_reason().isNull())
-    t = F.col("report_type")
-    req_cols = ["request_id", "report_type", "is_live", "from_time", "to_time", "order_by",
-                "page_size", "page_index", "requested_at", F.col("partner_id").alias("req_partner")]
-    ids = _ids(valid.select(*req_cols, "entry_ids"))
-    parts = []
-
-    # ENTRY_TOTAL: per listed entry, from the live or hourly table, with peaks.
-    totals = ids.where(t == "ENTRY_TOTAL")
-    peaks = (totals.join(tables["entry_hourly_peak"], "entry_id")
-             .where(_in_range(epoch_seconds(F.col("event_time"))))
-             .groupBy("request_id", "entry_id")
-             .agg(F.max("audience").alias("peak_audience"), F.max("dvr_audience").alias("peak_dvr_audience")))
-    entry_rows = None
-    for live, name in ((True, "entry_10s"), (False, "entry_hourly")):
-        rows = (totals.where(F.col("is_live") == live).join(tables[name], "entry_id")
-                .where(_in_range(epoch_seconds(F.col("event_time")))))
-        entry_rows = rows if entry_rows is None else entry_rows.unionByName(rows)
-    sums = entry_rows.groupBy("request_id", "report_type", "entry_id").agg(*R.measure_sums())
-    sums = sums.join(peaks, ["request_id", "entry_id"], "left")
-    parts.append(_answer(sums, **_sums_to_k(sums),
-                         peak_audience=F.coalesce("peak_audience", F.lit(0)).cast("long"),
-                         peak_dvr_audience=F.coalesce("peak_dvr_audience", F.lit(0)).cast("long")))
-
-    # PARTNER_TOTAL live: one total over the listed entries (always one row).
-    live_req = valid.where((t == "PARTNER_TOTAL") & F.col("is_live")).select(*req_cols)
-    live_rows = (_ids(valid.where((t == "PARTNER_TOTAL") & F.col("is_live")).select(*req_cols, "entry_ids"))
-                 .join(tables["entry_10s"], "entry_id")
-                 .where(_in_range(epoch_seconds(F.col("event_time"))))
-                 .groupBy("request_id").agg(*R.measure_sums()))
-    live_tot = (live_req.join(live_rows, "request_id", "left")
-                .fillna(0, subset=R.LONG_MEASURES).fillna(0.0, subset=["buffer_time"]))
-    parts.append(_answer(live_tot, **_sums_to_k(live_tot)))
-
-    # PARTNER_TOTAL past: the account's hourly rows with from < h <= to.
-    past = (valid.where((t == "PARTNER_TOTAL") & ~F.col("is_live")).select(*req_cols)
-            .join(tables["partner_hourly"], F.col("req_partner") == F.col("partner_id"))
-            .where(_in_hours(epoch_seconds(F.col("event_time"))))
-            .groupBy("request_id", "report_type", "partner_id").agg(*R.measure_sums()))
-    parts.append(_answer(past, **_sums_to_k(past)))
-
-    # ENTRY_TIME_LINE: every stored ten-second point, oldest first.
-    tl = (ids.where(t == "ENTRY_TIME_LINE").join(tables["entry_10s"], "entry_id")
-          .where(_in_range(epoch_seconds(F.col("event_time")))))
-    tl_order = Window.partitionBy("request_id").orderBy("event_time", "entry_id")
-    parts.append(_answer(tl, row_no=F.row_number().over(tl_order).cast("long"),
-                         timestamp=epoch_seconds(F.col("event_time")),
-                         audience=F.col("alive").cast("long"), dvr_audience=F.col("dvr_alive").cast("long")))
-
-    # ENTRY_GEO_TIME_LINE: located ten-second rows with coordinates, ordered and paged.
-    geo = (ids.where(t == "ENTRY_GEO_TIME_LINE").join(tables["location_10s"], "entry_id")
-           .where(_in_range(epoch_seconds(F.col("event_time")))
-                  & (F.pmod(epoch_seconds(F.col("event_time")), F.lit(10)) == 0))
-           .withColumn("country", F.upper("country")).withColumn("city", F.upper("city"))
-           .join(F.broadcast(countries.select("country", F.col("latitude").alias("country_lat"),
-                                              F.col("longitude").alias("country_lon"))), "country", "left")
-           .join(cities.select("country", "city", F.col("latitude").alias("city_lat"),
-                               F.col("longitude").alias("city_lon")), ["country", "city"], "left"))
-    metric = F.coalesce(*[F.when(F.col("order_by") == k, F.col("alive" if v == "audience" else v))
-                          for k, v in ORDER_BY_METRIC.items()], F.lit(None).cast("long"))
-    geo_order = Window.partitionBy("request_id").orderBy(
-        F.desc_nulls_last(metric), F.desc("event_time"), "entry_id", "country", "city")
-    geo = (geo.withColumn("row_no", F.row_number().over(geo_order).cast("long"))
-           .withColumn("total_count", F.count(F.lit(1)).over(Window.partitionBy("request_id")).cast("long")))
-    paged = F.col("page_size").isNull() | F.col("page_index").isNull() | F.col("row_no").between(
-        (F.col("page_index") - 1) * F.col("page_size") + 1, F.col("page_index") * F.col("page_size"))
-    geo = geo.where(paged)
-    parts.append(_answer(geo, timestamp=epoch_seconds(F.col("event_time")), **_sums_to_k(geo),
-                         **{c: F.coalesce(c, F.lit(0.0)) for c in COORDINATES}))
-
-    # ENTRY_SYNDICATION_TOTAL: plays by referrer over hours from < h <= to, ranked and paged.
-    syn = (ids.where(t == "ENTRY_SYNDICATION_TOTAL").join(tables["referrer_hourly"], "entry_id")
-           .where(_in_hours(epoch_seconds(F.col("event_time"))))
-           .groupBy("request_id", "report_type", "page_size", "page_index", "referrer")
-           .agg(F.sum("plays").cast("long").alias("plays")))
-    syn = syn.withColumn("row_no", F.row_number().over(
-        Window.partitionBy("request_id").orderBy(F.desc("plays"), "referrer")).cast("long"))
-    syn = syn.where(F.col("page_size").isNull() | F.col("page_index").isNull() | F.col("row_no").between(
-        (F.col("page_index") - 1) * F.col("page_size") + 1, F.col("page_index") * F.col("page_size")))
-    syn = syn.withColumn("total_count", F.count(F.lit(1)).over(Window.partitionBy("request_id")).cast("long"))
-    parts.append(_answer(syn))
-
-    # LIVE_ENTRIES: the account's entries active in the 37 hours before the request.
-    le = (valid.where(t == "LIVE_ENTRIES").select(*req_cols)
-          .join(tables["partner_entries"], F.col("req_partner") == F.col("partner_id"))
-          .where(epoch_seconds(F.col("event_time"))
-                 > epoch_seconds(F.col("requested_at")) - REGISTRY_TTL_HOURS * 3600))
-    parts.append(_answer(le, row_no=F.row_number().over(
-        Window.partitionBy("request_id").orderBy("entry_id")).cast("long")))
-
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+class Answers:
+    """Answers to many requests at once, from stored rollups.
+
+    ``tables`` holds entry_10s, entry_hourly, location_10s, referrer_hourly,
+    partner_hourly, entry_hourly_peak and partner_entries. Requests are joined with
+    the rollups by entry and time, so no request reads rows outside its range, and
+    totals over long ranges read one row a day.
+    """
+
+    def __init__(self, requests: DataFrame, tables: dict[str, DataFrame], countries: DataFrame, cities: DataFrame):
+        self.tables, self.countries, self.cities = tables, countries, cities
+        time = epoch_seconds(F.col("event_time"))
+        earliest, latest = tables["entry_10s"].agg(F.min(time), F.max(time)).first()
+        # Ranges end where the stored rows do, so that open ranges have few hours.
+        first, last = F.lit((earliest or 0) // HOUR * HOUR), F.lit(latest or 0)
+        self.valid = requests.where(rejection_reason().isNull()).select(
+            "request_id", "report_type", "is_live", "order_by", "page_size", "page_index", "requested_at", "entry_ids",
+            F.col("partner_id").alias("req_partner"),
+            F.greatest(floor10_seconds(F.col("from_time")), first).alias("first"),
+            F.least(floor10_seconds(F.col("to_time")), last).alias("last"),
+            # The hourly reports leave out the hour that starts at the range's first second.
+            F.greatest(F.col("from_time") + 1, first).alias("first_after"),
+            F.least(F.col("to_time"), last).alias("last_until"))
+        self.range = F.col("first"), F.col("last")
+        self.hours = F.col("first_after"), F.col("last_until")
+
+    def of(self, kind: str, live: bool | None = None) -> DataFrame:
+        found = self.valid.where(F.col("report_type") == kind)
+        return found if live is None else found.where(F.col("is_live") == live)
+
+    def _live_sums(self, requests: DataFrame, keys: list[str]) -> DataFrame:
+        """Sums of ten-second rows: whole hours from the hourly table, the rest row by row."""
+        first, last = self.range
+        whole_first, whole_last = F.ceil(first / HOUR) * HOUR, F.floor((last + 10) / HOUR) * HOUR - HOUR
+        has_hours = whole_first <= whole_last
+        columns = [*keys, *MEASURES]
+        whole = _over_hours(requests.where(has_hours), self.tables["entry_hourly"], ["entry_id"], R.measure_sums(),
+                            whole_first, whole_last)
+        edges = [_in_hours_of(requests.where(has_hours), self.tables["entry_10s"], first, whole_first - 10),
+                 _in_hours_of(requests.where(has_hours), self.tables["entry_10s"], whole_last + HOUR, last),
+                 _in_hours_of(requests.where(~has_hours), self.tables["entry_10s"], first, last)]
+        return R.sum_rows(reduce(DataFrame.unionByName, [part.select(*columns) for part in (whole, *edges)]), keys)
+
+    def entry_totals(self) -> DataFrame:
+        keys = ["request_id", "report_type", "entry_id"]
+        past = _over_hours(_ids(self.of("ENTRY_TOTAL", False)), self.tables["entry_hourly"], ["entry_id"], R.measure_sums(),
+                           *self.range)
+        sums = self._live_sums(_ids(self.of("ENTRY_TOTAL", True)), keys).unionByName(R.sum_rows(past, keys))
+        highest = [F.max(name).alias(name) for name in ("audience", "dvr_audience")]
+        peaks = (_over_hours(_ids(self.of("ENTRY_TOTAL")), self.tables["entry_hourly_peak"], ["entry_id"], highest, *self.range)
+                 .groupBy("request_id", "entry_id")
+                 .agg(F.max("audience").alias("peak_audience"), F.max("dvr_audience").alias("peak_dvr_audience")))
+        found = sums.join(peaks, ["request_id", "entry_id"], "left")
+        return _answer(found, **_indicators(found), **{name: F.coalesce(name, F.lit(0)).cast("long")
+                                                       for name in ("peak_audience", "peak_dvr_audience")})
+
+    def live_partner_totals(self) -> DataFrame:
+        """One total over the listed entries; always one row."""
+        sums = self._live_sums(_ids(self.of("PARTNER_TOTAL", True)), ["request_id"])
+        found = (self.of("PARTNER_TOTAL", True).join(sums, "request_id", "left")
+                 .fillna(0, subset=R.LONG_MEASURES).fillna(0.0, subset=["buffer_time"]))
+        return _answer(found, **_indicators(found))
+
+    def past_partner_totals(self) -> DataFrame:
+        requests = self.of("PARTNER_TOTAL", False).withColumnRenamed("req_partner", "partner_id")
+        rows = _over_hours(requests, self.tables["partner_hourly"], ["partner_id"], R.measure_sums(), *self.hours)
+        found = R.sum_rows(rows, ["request_id", "report_type", "partner_id"])
+        return _answer(found, **_indicators(found))
+
+    def timelines(self) -> DataFrame:
+        """Every stored ten-second point, oldest first."""
+        rows = number_rows(_in_hours_of(_ids(self.of("ENTRY_TIME_LINE")), self.tables["entry_10s"], *self.range),
+                           ["request_id"], ["event_time", "entry_id"])
+        return _answer(rows.drop("plays"), timestamp=epoch_seconds(F.col("event_time")), audience=F.col("alive").cast("long"),
+                       dvr_audience=F.col("dvr_alive").cast("long"), buffer_time=F.lit(None).cast("double"))
+
+    def geo_timelines(self) -> DataFrame:
+        """Ten-second rows by viewer place with coordinates, ordered and paged."""
+        rows = _in_hours_of(_ids(self.of("ENTRY_GEO_TIME_LINE")), self.tables["location_10s"], *self.range)
+        metric = F.coalesce(*[F.when(F.col("order_by") == order, F.col("alive" if name == "audience" else name))
+                              for order, name in ORDER_BY_METRIC.items()], F.lit(None).cast("long"))
+        rows = (rows.where(epoch_seconds(F.col("event_time")) % 10 == 0).withColumn("metric", metric)
+                .withColumn("country", F.upper("country")).withColumn("city", F.upper("city")))
+        rows = _paged(number_rows(rows, ["request_id"], [F.desc_nulls_last("metric"), F.desc("event_time"), "entry_id",
+                                                         "country", "city"]))
+        found = (rows.join(self.countries.select("country", F.col("latitude").alias("country_lat"),
+                                                 F.col("longitude").alias("country_lon")), "country", "left")
+                 .join(self.cities.select("country", "city", F.col("latitude").alias("city_lat"),
+                                          F.col("longitude").alias("city_lon")), ["country", "city"], "left"))
+        return _answer(found, timestamp=epoch_seconds(F.col("event_time")), total_count=F.col("rows"), **_indicators(found),
+                       **{name: F.coalesce(name, F.lit(0.0)) for name in COORDINATES})
+
+    def referrer_totals(self) -> DataFrame:
+        """Plays by referring page, ranked and paged; ``total_count`` counts the page's rows."""
+        plays = [F.sum("plays").cast("long").alias("plays")]
+        rows = _over_hours(_ids(self.of("ENTRY_SYNDICATION_TOTAL")), self.tables["referrer_hourly"], ["entry_id", "referrer"],
+                           plays, *self.hours)
+        ranked = number_rows(rows.groupBy("request_id", "report_type", "page_size", "page_index", "referrer").agg(*plays),
+                             ["request_id"], [F.desc("plays"), "referrer"])
+        on_page = F.when(F.col("page_size").isNull() | F.col("page_index").isNull(), F.col("rows")).otherwise(
+            F.least("page_size", F.col("rows") - (F.col("page_index") - 1) * F.col("page_size")))
+        return _answer(_paged(ranked), total_count=on_page.cast("long"))
+
+    def live_entries(self) -> DataFrame:
+        """The account's entries active in the hours before the request."""
+        since = epoch_seconds(F.col("requested_at")) - REGISTRY_TTL_HOURS * HOUR
+        rows = (self.of("LIVE_ENTRIES").join(self.tables["partner_entries"], F.col("req_partner") == F.col("partner_id"))
+                .where(epoch_seconds(F.col("event_time")) > since))
+        return _answer(number_rows(rows, ["request_id"], ["entry_id"]))
+
+    def write(self, folder: str) -> None:
+        """Write all answers; the reports are independent, so their jobs run side by side."""
+        reports = [self.entry_totals, self.live_partner_totals, self.past_partner_totals, self.timelines,
+                   self.geo_timelines, self.referrer_totals, self.live_entries]
+        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+            for done in [pool.submit(lambda report=report: report().write.parquet(f"{folder}/report={report.__name__}"))
+                         for report in reports]:
+                done.result()
+
+
+def _paged(rows: DataFrame) -> DataFrame:
+    """Numbered rows on the request's page; all without a pager, none for a page or size below 1."""
+    size, index = F.col("page_size").cast("long"), F.col("page_index").cast("long")
+    on_page = (size >= 1) & (index >= 1) & F.col("row_no").between((index - 1) * size + 1, index * size)
+    return rows.where(size.isNull() | index.isNull() | on_page)
+
+
+def stored_answers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the rollups of the logs, answer all requests from these, and store the answers."""
+    rollups = cycle_tables(stored_events(spark, source_dir))
+    with ThreadPoolExecutor(max_workers=len(rollups)) as pool:
+        tables = dict(zip(rollups, pool.map(stored, rollups.values(), rollups)))
+    answers = Answers(read_table(spark, source_dir, "report_requests"), tables,
+                      any_country_coordinates(spark, source_dir), derive_city_coordinates(read_ip_blocks(spark, source_dir)))
+    folder = run_folder(spark, "answers")
+    answers.write(folder)
+    return spark.read.parquet(folder).select(*ANSWER_COLUMNS)
 
 
 def answer_report_requests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Answer the received requests from rollups built over the logs."""
-    events = stored_events(spark, source_dir)
-    e10 = R.entry_10s(events)
-    tables = {
-        "entry_10s": e10, "entry_hourly": R.entry_hourly(events), "location_10s": R.location_10s(events),
-        "referrer_hourly": R.referrer_hourly(events), "partner_hourly": R.partner_hourly(events),
-        "entry_hourly_peak": R.hourly_peaks(e10), "partner_entries": R.partner_entries(events),
-    }
-    cities = derive_city_coordinates(read_ip_blocks(spark, source_dir))
-    return answer(read_table(spark, source_dir, "report_requests"), tables,
-                  read_country_coordinates(spark, source_dir), cities)
+    """The answer rows of every valid request, tagged with its id."""
+    return stored_answers(spark, source_dir)
+
+
+def report_requests_answers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per valid request: how many rows its answer has, and their plays."""
+    sums = stored_answers(spark, source_dir).groupBy("request_id").agg(F.count(F.lit(1)).alias("row_count"),
+                                                                       F.sum("plays").alias("plays"))
+    without_plays = F.col("report_type").isin("ENTRY_TIME_LINE", "LIVE_ENTRIES")
+    return (read_table(spark, source_dir, "report_requests").where(rejection_reason().isNull())
+            .join(sums, "request_id", "left")
+            .select("request_id", "report_type", F.coalesce("row_count", F.lit(0)).alias("row_count"),
+                    F.when(~without_plays, F.coalesce("plays", F.lit(0))).alias("plays")))

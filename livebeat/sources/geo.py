@@ -30,3 +30,13 @@ def load_country_coordinates(countries: DataFrame) -> DataFrame:
 
 def read_country_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_country_coordinates(read_table(spark, source_dir, "country_coords"))
+
+
+def any_country_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per country name; of conflicting repeats, the most southern counts.
+
+    For reports, which should not fail over a faulty lookup.
+    """
+    pair = F.struct("latitude", "longitude")
+    return (read_table(spark, source_dir, "country_coords").groupBy("country").agg(F.min(pair).alias("pair"))
+            .select("country", "pair.*"))
