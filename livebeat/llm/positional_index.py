@@ -68,15 +68,16 @@ def order_by_rarity(windows: DataFrame, terms: DataFrame, index: DataFrame) -> D
     """One row per term of each different window: (window_id, rank, term, shift, size).
 
     Rank 1 is the window's rarest term in the index; ``shift`` is its place in the window.
-    Windows with a term that no document holds are left out.
+    Windows with a term that no document holds are left out. The table is stored, so
+    that its size is known when the index is joined with it.
     """
     frequency = terms.join(index.groupBy("term").count(), "term")
     placed = windows.select("window_id", F.size("window").alias("size"), F.posexplode("window").alias("shift", "word"))
     window = Window.partitionBy("window_id")
-    return (placed.join(frequency, "word")
+    return stored(placed.join(frequency, "word")
             .withColumn("rank", F.row_number().over(window.orderBy("count", "shift")))
             .withColumn("held", F.count(F.lit(1)).over(window)).where(F.col("held") == F.col("size"))
-            .select("window_id", "rank", "term", "shift", "size"))
+            .select("window_id", "rank", "term", "shift", "size"), "ordered-terms")
 
 
 def find_windows(index: DataFrame, ordered: DataFrame, reach: int = 0) -> DataFrame:
@@ -97,13 +98,14 @@ def find_windows(index: DataFrame, ordered: DataFrame, reach: int = 0) -> DataFr
               .select("window_id", "doc", "start", "size", F.col("next_term").alias("term"),
                       F.col("next_shift").alias("shift"), around.alias("off"))
               .withColumn("place", F.col("start") + F.col("shift") + F.col("off")))
-    second_lists = index.join(second.select(F.col("next_term").alias("term")).distinct(), "term", "left_semi")
+    second_lists = index.join(second.select(F.col("next_term").alias("term")), "term", "left_semi")
     thinned = stored(starts.join(second_lists.select("term", "doc", "place"), ["term", "doc", "place"], "left_semi")
                      .select("window_id", "doc", "start", "size").distinct(), "possible-places")
 
     wanted = (thinned.join(ordered.select("window_id", "term", "shift"), "window_id")
               .select("*", around.alias("off")).withColumn("place", F.col("start") + F.col("shift") + F.col("off")))
-    lists = index.join(thinned.select("doc").distinct(), "doc", "left_semi").select("term", "doc", "place")
+    possible = stored(thinned.select("doc").distinct(), "possible-documents")
+    lists = index.join(possible, "doc", "left_semi").select("term", "doc", "place")
     found = wanted.join(lists, ["term", "doc", "place"])
     if reach:
         found = found.select("window_id", "doc", "start", "size", "shift").distinct()
