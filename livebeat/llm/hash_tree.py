@@ -7,6 +7,7 @@ changed weight moves rows only into or out of the subtree that changed.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -58,7 +59,12 @@ def with_new_shard(tree: Node, shard: int, weight: float = 1.0) -> Node:
 
 
 def draw(key: Column, node: Node) -> Column:
-    """Waiting time of a node for a key: exponential, with the weight as rate."""
+    """Waiting time of a node for a key: exponential, with the weight as rate.
+
+    A node of weight 0 waits for ever: it is being emptied and takes no rows.
+    """
+    if not node.weight:
+        return F.lit(math.inf)
     uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(node.name)), 11) + F.lit(0.5)) / F.lit(2.0 ** 53)
     return -F.log(uniform) / F.lit(node.weight)
 

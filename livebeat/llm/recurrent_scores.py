@@ -32,6 +32,8 @@ NETWORK_WORDS = 2048
 # Words whose counts every task gets. The counts of all other words are joined in,
 # so this number bounds memory, not results.
 SHARED_WORDS = 1 << 18
+# Longer words always count among the others: together, the shared ones then take 16 MB at most.
+SHARED_WORD_BYTES = 64
 # All tasks start from weights learnt on so many texts, drawn by a hash.
 FIRST_TEXTS = 1000
 FIRST_LANES = 64
@@ -75,14 +77,15 @@ class Vocabulary:
     def of(counts: DataFrame, most: int = SHARED_WORDS) -> Vocabulary:
         total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         # Counts in steps of a sixteenth of a doubling: few rows, whatever the corpus.
+        short = counts.filter(F.octet_length("word") <= SHARED_WORD_BYTES)
         step = F.floor(F.log2("n") * 16)
         least = None
-        for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        for row in short.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
             most -= row["count"]
             if most < 0:
                 break
             least = row["step"]
-        frequent = counts.filter((step >= least if least is not None else F.lit(False)) | (F.col("word") == "")).toPandas()
+        frequent = short.filter((step >= least if least is not None else F.lit(False)) | (F.col("word") == "")).toPandas()
         frequent["other"] = frequent["word"] != ""
         frequent = frequent.sort_values(["other", "n", "word"], ascending=[True, False, True])
         words, numbers = [word.encode() for word in frequent["word"]], frequent["n"].to_numpy(np.int64)

@@ -99,6 +99,15 @@ def test_new_shard_takes_rows_only_into_itself(spark):
     assert max(Counter(row["old"] for row in rows_).values()) < 1.25 * len(rows_) / 24
 
 
+def test_a_shard_without_weight_takes_no_rows(spark):
+    shards = [hash_tree.Node(f"shard {n}", shard=n, own_weight=weight) for n, weight in enumerate([1.0, 0.0, 2.0])]
+    tree = hash_tree.Node("all", (hash_tree.Node("rack 0", tuple(shards)),
+                                  hash_tree.Node("rack 1", (hash_tree.Node("shard 3", shard=3, own_weight=0.0),))))
+    placed = spark.range(3000).select(hash_tree.shard_of(F.col("id"), tree).alias("shard")).groupBy("shard").count().collect()
+    counts = {row["shard"]: row["count"] for row in placed}
+    assert counts.keys() == {0, 2} and 1.7 < counts[2] / counts[0] < 2.3
+
+
 def test_slots_are_gapless(spark):
     rows_ = [(1, 5), (2, 1), (3, 3), (None, 2)]
     df = spark.createDataFrame([(key, 1 if key is None else key % 2, copies) for key, copies in rows_],

@@ -1,3 +1,7 @@
+import math
+import zlib
+from collections import Counter
+
 import numpy as np
 import pyspark.sql.functions as F
 
@@ -74,3 +78,22 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
     empty = next(row for row in scored if row["doc_id"] == 600)
     assert empty["n_tokens"] == 1
     assert recurrent_scores.score_texts(df.limit(0)).count() == 0
+
+
+def test_unigram_base_equals_plain_counts(spark):
+    texts = [row[:2] for row in rows()] + [(50 + n, f"{'long' * 20} {'x' * n} word") for n in range(60, 70)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+
+    def held(doc_id):
+        return zlib.crc32(("" if doc_id is None else str(doc_id)).encode()) % 5 == 1
+
+    counts = Counter(word for doc_id, text in texts if not held(doc_id) for word in recurrent_scores.tokens(text))
+    total, distinct = sum(counts.values()), len(counts)
+    want = []
+    for doc_id, text in texts:
+        words = recurrent_scores.tokens(text)
+        base = sum(math.log10((counts[word] + 0.5) / (total + 0.5 * (distinct + 1))) for word in words)
+        want.append((str(doc_id), held(doc_id), len(words), sum(counts[word] > 0 for word in words), total, round(base, 6)))
+    got = [(str(row.doc_id), row.held_out, row.n_tokens, row.n_known, row.train_tokens, round(row.base_score, 6))
+           for row in recurrent_scores.score_texts(docs).collect()]
+    assert sorted(got) == sorted(want)
