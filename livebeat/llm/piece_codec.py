@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -30,6 +31,30 @@ KEPT_PAIRS = 1_000_000
 LONGEST_KEPT = 64
 
 
+def stretches(text: str) -> list[str]:
+    """Parts of a text with marked blanks that are encoded alone."""
+    text = " " + text
+    if "  " in text or BLANK in text:
+        return STRETCH.findall(text.replace(" ", BLANK))
+    return text.replace(" ", " " + BLANK)[1:].split(" ")
+
+
+class KnownStretches(dict):
+    """Ids by stretch; works out those it doesn't hold."""
+
+    def __init__(self, work_out: Callable[[str], tuple[int, ...]]):
+        super().__init__()
+        self.work_out = work_out
+
+    def __missing__(self, stretch: str) -> tuple[int, ...]:
+        ids = self.work_out(stretch)
+        if len(stretch) <= LONGEST_KEPT:
+            if len(self) >= KEPT_STRETCHES:
+                self.clear()
+            self[stretch] = ids
+        return ids
+
+
 class PieceCodec:
     """One vocabulary; remembers the ids of stretches and the pairs it tested."""
 
@@ -49,9 +74,10 @@ class PieceCodec:
                 self.scores[piece] = model.get_score(number)
                 self.spelled.append(piece.replace(BLANK, " ").encode())
                 if len(piece) > 1:
-                    self.matches.add_word(piece, piece)
+                    # With each piece, whether it fits the tokens it was tested after.
+                    self.matches.add_word(piece, (len(piece) - 1, piece, {}))
         self.matches.make_automaton()
-        self.known, self.pairs = {}, {}
+        self.known, self.tested = KnownStretches(self.stretch_ids), 0
 
     def merge(self, text: str) -> list[str]:
         """Merge characters, best-scored neighbours first; used to test pairs."""
@@ -67,51 +93,45 @@ class PieceCodec:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def fits(self, before: str, piece: str) -> bool:
+    def fits(self, before: str, piece: str, tested: dict[str, bool]) -> bool:
         """Test whether ``piece`` can follow ``before`` (empty at a text's start)."""
-        if len(self.pairs) >= KEPT_PAIRS:
-            self.pairs.clear()
+        if self.tested >= KEPT_PAIRS:
+            for _, _, pairs in self.matches.values():
+                pairs.clear()
+            self.tested = 0
         found = self.merge(before + piece) == ([before, piece] if before else [piece])
-        self.pairs[before, piece] = found
+        tested[before] = found
+        self.tested += 1
         return found
 
-    def pieces(self, stretch: str) -> list[str]:
-        """Tokens of a stretch from its table of last tokens."""
-        last, tested, done = ["", *stretch], self.pairs, -1
-        for end, piece in self.matches.iter(stretch):
-            if end == done:
-                continue
-            before = last[end + 1 - len(piece)]
-            fits = tested.get((before, piece))
-            if fits or fits is None and self.fits(before, piece):
-                last[end + 1] = piece
-                done = end
-        out, at = [], len(stretch)
+    def stretch_ids(self, stretch: str) -> tuple[int, ...]:
+        """Ids of a stretch, from its table of last tokens.
+
+        Characters outside the vocabulary become byte ids.
+        """
+        last, done = ["", *stretch], -1
+        for end, (back, piece, tested) in self.matches.iter(stretch):
+            if end != done:
+                before = last[end - back]
+                fits = tested.get(before)
+                if fits or fits is None and self.fits(before, piece, tested):
+                    last[end + 1] = piece
+                    done = end
+        ids, at, numbers = [], len(stretch), self.ids
         while at:
-            out.append(last[at])
-            at -= len(last[at])
-        return out[::-1]
-
-    def stretch_ids(self, stretch: str) -> list[int]:
-        """Work out and remember the ids of a stretch; characters outside the vocabulary become byte ids."""
-        ids = []
-        for piece in self.pieces(stretch):
-            number = self.ids.get(piece)
-            ids.extend([number] if number is not None else map(self.byte_ids.get, piece.encode()))
-        if len(stretch) <= LONGEST_KEPT:
-            if len(self.known) >= KEPT_STRETCHES:
-                self.known.clear()
-            self.known[stretch] = tuple(ids)
-        return ids
+            piece = last[at]
+            if piece in numbers:
+                ids.append(numbers[piece])
+            else:
+                ids.extend(map(self.byte_ids.get, reversed(piece.encode())))
+            at -= len(piece)
+        return tuple(reversed(ids))
 
     def encode(self, text: str | None) -> list[int]:
         """Ids of a whole text; none for a null or empty one."""
         if not text:
             return []
-        stretches = STRETCH.findall(BLANK + text.replace(" ", BLANK))
-        known = self.known.get
-        return list(chain.from_iterable(known(stretch) or self.stretch_ids(stretch)
-                                        for stretch in stretches))
+        return list(chain.from_iterable(map(self.known.__getitem__, stretches(text))))
 
     def decode(self, ids: list[int]) -> str:
         """Text of ids, without the blank that encoding puts first."""
