@@ -1,19 +1,22 @@
 """Exact nearest vectors by integer inner product, in matrix tiles.
 
-Rows are packed into matrices where they are read. Every block of queries meets
-every tile of candidates; one matrix product gives all their scores, and only
-the best of each query leave the task. Lists are then merged in a tree.
+Rows are packed into matrices where they are read. A task holds one group of query
+blocks with their best lists, while a share of the candidate tiles streams past;
+one matrix product gives all scores of a block and a tile. Only the final lists
+leave the task, and are merged in a tree. Candidates are shuffled once for each
+group of queries, not once for each block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livebeat.session import stored
@@ -22,10 +25,14 @@ BEST = 20
 QUERY_STEP = 20
 SCALE = 64
 TILE_ROWS = 4096
+BLOCK_ROWS = 1024
+# Memory that the query blocks of one group and their lists take, on average.
+GROUP_BYTES = 64 << 20
+# Shares of the candidates; each meets every group of queries in a cell of its own.
 LANES = 16
-FAN_IN = 16
+FAN_IN = 4
 
-TILE = "tile long, width int, ids binary, numbers binary"
+TILE = "tile long, kind string, ids binary, numbers binary"
 LISTS = "block long, part long, query_ids binary, ids binary, scores binary"
 # Marks a free place in a list; no id or score of a result is read where it stands.
 FREE = np.iinfo(np.int64).min
@@ -44,33 +51,36 @@ def usable_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
 
 
 def packed(vectors: DataFrame, rows: int = TILE_ROWS) -> DataFrame:
-    """Pack the vectors of each task into matrices of up to ``rows`` rows."""
+    """Pack the vectors of each task into matrices of up to ``rows`` rows by ascending id.
+
+    Numbers are kept in the smallest type that holds them all.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for start in range(0, batch.num_rows, rows):
                 part = batch.slice(start, rows)
+                ids = np.array(part["vec_id"].to_pylist(), np.int64)
+                order = np.argsort(ids, kind="stable")
                 lists = part["numbers"].to_pylist()
-                width = max(map(len, lists))
-                matrix = np.zeros((len(lists), width), np.int64)
-                for row, values in enumerate(lists):
-                    matrix[row, :len(values)] = values
-                yield pa.RecordBatch.from_pylist([{
-                    "tile": number, "width": width, "numbers": matrix.tobytes(),
-                    "ids": np.array(part["vec_id"].to_pylist(), np.int64).tobytes()}],
-                    pa.schema([("tile", pa.int64()), ("width", pa.int32()),
-                               ("ids", pa.binary()), ("numbers", pa.binary())]))
+                matrix = np.zeros((len(lists), max(map(len, lists))), np.int64)
+                for row, place in enumerate(order):
+                    matrix[row, :len(lists[place])] = lists[place]
+                low, high = matrix.min(initial=0), matrix.max(initial=0)
+                kind = next(kind for kind in ("i1", "i2", "i4", "i8")
+                            if np.iinfo(kind).min <= low and high <= np.iinfo(kind).max)
+                yield pa.RecordBatch.from_pydict({
+                    "tile": pa.array([number], pa.int64()), "kind": [kind], "ids": [ids[order].tobytes()],
+                    "numbers": [matrix.astype(kind).tobytes()]})
                 number += 1
 
     return vectors.mapInArrow(run, TILE)
 
 
 def best_of(ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The highest scores of each row in order, ties to the smaller id."""
+    """The highest scores of each row in order, ties to the smaller id. Ids ascend in each row."""
     if scores.shape[1] > count:
         # Ties at the last place: take those with the smallest ids.
-        order = np.argsort(ids, axis=1, kind="stable")
-        ids, scores = np.take_along_axis(ids, order, 1), np.take_along_axis(scores, order, 1)
         least = np.partition(scores, -count, axis=1)[:, -count, None]
         above, level = scores > least, scores == least
         free = count - above.sum(1, keepdims=True)
@@ -81,18 +91,37 @@ def best_of(ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray
     return np.take_along_axis(ids, order, 1), np.take_along_axis(scores, order, 1)
 
 
+def merged(ids: list[np.ndarray], scores: list[np.ndarray], count: int) -> tuple[np.ndarray, np.ndarray]:
+    """One list of the best from several lists of the same queries."""
+    ids, scores = np.hstack(ids), np.hstack(scores)
+    order = np.argsort(ids, axis=1, kind="stable")
+    return best_of(np.take_along_axis(ids, order, 1), np.take_along_axis(scores, order, 1), count)
+
+
 def products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """Exact inner products; floating point serves while it is exact."""
     width = min(queries.shape[1], candidates.shape[1])
-    queries, candidates = queries[:, :width], candidates[:, :width]
-    bound = width * float(np.abs(queries).max(initial=0)) * float(np.abs(candidates).max(initial=0))
-    if bound < 2.0 ** 53:
-        return (queries.astype(float) @ candidates.astype(float).T).astype(np.int64)
-    return queries @ candidates.T
+    left, right = queries[:, :width].astype(float), candidates[:, :width].astype(float)
+    if width * np.abs(left).max(initial=0) * np.abs(right).max(initial=0) < 2.0 ** 53:
+        return (left @ right.T).astype(np.int64)
+    return queries[:, :width].astype(np.int64) @ candidates[:, :width].astype(np.int64).T
 
 
-def _matrix(raw: bytes, columns: int) -> np.ndarray:
-    return np.frombuffer(raw, np.int64).reshape(-1, columns)
+@dataclass
+class QueryBlock:
+    """Some queries and the best candidates they have met so far."""
+
+    number: int
+    query_ids: np.ndarray
+    vectors: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+    def meet(self, ids: np.ndarray, vectors: np.ndarray, count: int) -> None:
+        scores = products(self.vectors, vectors)
+        scores[self.query_ids[:, None] == ids] = FREE
+        found, scores = best_of(np.broadcast_to(ids, scores.shape), scores, count)
+        self.ids, self.scores = merged([self.ids, found], [self.scores, scores], count)
 
 
 def nearest(queries: DataFrame, candidates: DataFrame, count: int = BEST) -> DataFrame:
@@ -102,38 +131,58 @@ def nearest(queries: DataFrame, candidates: DataFrame, count: int = BEST) -> Dat
     own and do not count; a repeated query gives repeated results. Fewer
     candidates than ``count`` are all returned. Scores must fit a long.
     """
-    lanes = F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))).alias("lane")
-    blocks = packed(queries).select(lanes, F.col("tile").alias("block"), F.col("width").alias("query_width"),
-                                    F.col("ids").alias("query_ids"), F.col("numbers").alias("query_numbers"))
-    tiles = packed(candidates).withColumn("lane", F.pmod(F.xxhash64("tile"), F.lit(LANES)).cast("int"))
-
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    blocks = stored(packed(queries, BLOCK_ROWS), "query-blocks")
+    size = blocks.agg(F.sum(F.octet_length("numbers") + F.octet_length("ids") * (1 + 2 * count))).first()[0] or 0
+    groups = 1 + size // GROUP_BYTES
+
+    def every(number: int, name: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(number - 1))).alias(name)
+
+    def one_of(number: int, name: str) -> Column:
+        return F.pmod(F.xxhash64("tile"), F.lit(number)).cast("int").alias(name)
+
+    # In each cell of a group and a lane, the queries come before the candidates.
+    cells = blocks.select("*", one_of(groups, "group"), F.lit(False).alias("candidates")) \
+        .select("*", every(LANES, "lane")) \
+        .unionByName(packed(candidates).select("*", one_of(LANES, "lane"), F.lit(True).alias("candidates"))
+                     .select("*", every(groups, "group"))) \
+        .repartition("group", "lane").sortWithinPartitions("group", "lane", "candidates")
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def lists() -> Iterator[pa.RecordBatch]:
+            for block in held:
+                yield pa.RecordBatch.from_pydict({
+                    "block": pa.array([block.number], pa.int64()), "part": pa.array([cell[1]], pa.int64()),
+                    "query_ids": [block.query_ids.tobytes()], "ids": [block.ids.tobytes()],
+                    "scores": [block.scores.tobytes()]})
+
+        cell, held = None, []
         for batch in batches:
-            for row in batch.itertuples():
-                query_ids, ids = np.frombuffer(row.query_ids, np.int64), np.frombuffer(row.ids, np.int64)
-                scores = products(_matrix(row.query_numbers, row.query_width), _matrix(row.numbers, row.width))
-                scores[query_ids[:, None] == ids] = FREE
-                found, scores = best_of(np.broadcast_to(ids, scores.shape), scores, count)
-                yield pd.DataFrame([(row.block, row.tile, row.query_ids, found.tobytes(), scores.tobytes())],
-                                   columns=["block", "part", "query_ids", "ids", "scores"])
+            for row in batch.to_pylist():
+                if cell != (row["group"], row["lane"]):
+                    yield from lists()
+                    cell, held = (row["group"], row["lane"]), []
+                ids = np.frombuffer(row["ids"], np.int64)
+                vectors = np.frombuffer(row["numbers"], row["kind"]).reshape(len(ids), -1)
+                if row["candidates"]:
+                    for block in held:
+                        block.meet(ids, vectors, count)
+                else:
+                    none = np.empty((len(ids), 0), np.int64)
+                    held.append(QueryBlock(row["tile"], ids, vectors, none, none))
+        yield from lists()
 
     def merge(lists: pd.DataFrame) -> pd.DataFrame:
         query_ids = lists["query_ids"].iloc[0]
-        rows = len(query_ids) // 8
-        side_by_side = [np.hstack([np.frombuffer(raw, np.int64).reshape(rows, -1) for raw in lists[name]])
-                        for name in ("ids", "scores")]
-        ids, scores = best_of(*side_by_side, count)
+        ids, scores = merged(*([np.frombuffer(raw, np.int64).reshape(len(query_ids) // 8, -1) for raw in lists[name]]
+                               for name in ("ids", "scores")), count)
         return pd.DataFrame([(lists["block"].iloc[0], lists["part"].iloc[0], query_ids,
                               ids.tobytes(), scores.tobytes())], columns=lists.columns)
 
-    # Few packed rows of bounded size: small batches keep a task's memory small.
-    paired = blocks.join(tiles, "lane").drop("lane").repartition("block", "tile")
-    lists = stored(paired.mapInPandas(multiply, LISTS), "vector-lists")
-    parts = lists.select("part").distinct().count()
+    lists, parts = stored(cells.mapInArrow(multiply, LISTS), "vector-lists"), LANES
     while parts > 1:
         parts = -(-parts // FAN_IN)
-        lists = lists.withColumn("part", F.pmod(F.xxhash64("part"), F.lit(parts))) \
-            .groupBy("block", "part").applyInPandas(merge, LISTS)
+        lists = lists.withColumn("part", F.col("part") % parts).groupBy("block", "part").applyInPandas(merge, LISTS)
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
