@@ -141,12 +141,13 @@ def nearest(queries: DataFrame, candidates: DataFrame, count: int = BEST) -> Dat
     def one_of(number: int, name: str) -> Column:
         return F.pmod(F.xxhash64("tile"), F.lit(number)).cast("int").alias(name)
 
-    # In each cell of a group and a lane, the queries come before the candidates.
+    # In each cell of a group and a lane, the queries come before the candidates. Cells are
+    # small but slow to work through, so their number is fixed and not reduced by size.
     cells = blocks.select("*", one_of(groups, "group"), F.lit(False).alias("candidates")) \
         .select("*", every(LANES, "lane")) \
         .unionByName(packed(candidates).select("*", one_of(LANES, "lane"), F.lit(True).alias("candidates"))
                      .select("*", every(groups, "group"))) \
-        .repartition("group", "lane").sortWithinPartitions("group", "lane", "candidates")
+        .repartition(groups * LANES, "group", "lane").sortWithinPartitions("group", "lane", "candidates")
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def lists() -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 import pyspark.sql.functions as F
 import xxhash
 
@@ -118,7 +119,9 @@ def test_slots_are_gapless(spark):
     assert sorted(slots[1]) == list(range(10)) and slots[0] == [0]
 
 
-def test_nearest_vectors_with_ties_and_odd_rows(spark):
+@pytest.mark.parametrize("group_bytes", [vector_search.GROUP_BYTES, 300])
+def test_nearest_vectors_with_ties_and_odd_rows(spark, monkeypatch, group_bytes):
+    monkeypatch.setattr(vector_search, "GROUP_BYTES", group_bytes)
     random = np.random.default_rng(2)
     vectors = [(number, [float(x) for x in random.integers(-2, 3, 4) / 8]) for number in range(90)]
     odd = [(91, None), (92, [1.0, None, 1.0, 1.0]), (93, [float("nan")] * 4), (94, [float("inf")] * 4), (None, [1.0] * 4)]
