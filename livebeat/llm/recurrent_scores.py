@@ -34,8 +34,10 @@ NETWORK_WORDS = 2048
 SHARED_WORDS = 1 << 18
 # Longer words always count among the others: together, the shared ones then take 16 MB at most.
 SHARED_WORD_BYTES = 64
-# All tasks start from weights learnt on so many texts, drawn by a hash.
+# All tasks start from weights that one task learns on so many texts of up to so many
+# bytes, drawn by a hash: 16 MB at most. Longer texts are learnt from after that.
 FIRST_TEXTS = 1000
+FIRST_TEXT_BYTES = 1 << 14
 FIRST_LANES = 64
 AVERAGING_GROUPS = 32
 
@@ -123,25 +125,30 @@ def learn(texts: DataFrame, vocabulary: Vocabulary) -> GatedNetwork:
     """Learn the network from every row of ``texts`` (doc_id, text).
 
     A bounded first sample gives common weights. From there each task learns on
-    from its own texts, and the results are averaged by their token counts.
+    from its own texts, and the results are averaged by their token counts. Only
+    one set of weights reaches the driver, however many tasks there are.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    network = GatedNetwork.fresh(vocabulary.network_counts)
-    # Only hashes of ids are sorted; then the texts up to the last chosen one are fetched.
-    key = F.xxhash64("doc_id")
-    last = texts.select(key.alias("key")).distinct().orderBy("key").limit(FIRST_TEXTS).agg(F.max("key")).first()[0]
-    if last is None:
-        return network
-    first = texts.filter(key <= last).groupBy(key).agg(F.min("text").alias("text")).orderBy("text").collect()
-    network.learn([vocabulary.for_network(tokens(row["text"])) for row in first], FIRST_LANES)
-    shapes = [(name, value.shape) for name, value in network.weights.items()]
-    start = texts.sparkSession.sparkContext.broadcast(network.weights)
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast(vocabulary)
+    fresh = GatedNetwork.fresh(vocabulary.network_counts)
+    shapes = [(name, value.shape) for name, value in fresh.weights.items()]
+    kind = "part int, seen long, weights binary"
+    edges = np.cumsum([0, *(int(np.prod(shape)) for _, shape in shapes)])
 
     def flat(weights: dict[str, np.ndarray]) -> np.ndarray:
         return np.concatenate([weights[name].ravel() for name, _ in shapes]).astype(float)
 
+    def network(flat_weights: np.ndarray) -> GatedNetwork:
+        return GatedNetwork({name: flat_weights[begin:end].reshape(shape).astype(np.float32)
+                             for (name, shape), begin, end in zip(shapes, edges, edges[1:])})
+
+    def learn_first(rows: pd.DataFrame) -> pd.DataFrame:
+        own = GatedNetwork.fresh(shared.value.network_counts)
+        own.learn([shared.value.for_network(tokens(text)) for text in sorted(rows["text"].fillna(""))], FIRST_LANES)
+        return pd.DataFrame({"part": [0], "seen": [len(rows)], "weights": [flat(own.weights).tobytes()]})
+
     def learn_here(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = GatedNetwork({name: value.copy() for name, value in start.value.items()}), 0
+        own, seen = network(np.frombuffer(start.value)), 0
         for batch in batches:
             rows = [shared.value.for_network(tokens(text.as_py())) for text in batch["text"]]
             if rows:
@@ -156,12 +163,16 @@ def learn(texts: DataFrame, vocabulary: Vocabulary) -> GatedNetwork:
         total = sum(np.frombuffer(raw) for raw in parts["weights"])
         return pd.DataFrame({"part": parts["part"].iloc[:1], "seen": [parts["seen"].sum()], "weights": [total.tobytes()]})
 
-    kind = "part int, seen long, weights binary"
-    sums = texts.select("text").mapInArrow(learn_here, kind).groupBy("part").applyInPandas(add, kind).collect()
-    mean = sum(np.frombuffer(row["weights"]) for row in sums) / sum(row["seen"] for row in sums)
-    edges = np.cumsum([0, *(int(np.prod(shape)) for _, shape in shapes)])
-    return GatedNetwork({name: mean[begin:end].reshape(shape).astype(np.float32)
-                         for (name, shape), begin, end in zip(shapes, edges, edges[1:])})
+    # Only hashes of ids are sorted; then the texts up to the last chosen one are fetched.
+    key = F.xxhash64("doc_id")
+    short = texts.filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= FIRST_TEXT_BYTES)
+    last = short.select(key.alias("key")).distinct().orderBy("key").limit(FIRST_TEXTS).agg(F.max("key")).first()[0]
+    first = None if last is None else short.filter(key <= last).groupBy(key).agg(F.min("text").alias("text")) \
+        .groupBy().applyInPandas(learn_first, kind).first()
+    start = context.broadcast(bytes(first["weights"]) if first else flat(fresh.weights).tobytes())
+    sums = texts.select("text").mapInArrow(learn_here, kind).groupBy("part").applyInPandas(add, kind) \
+        .groupBy().applyInPandas(add, kind).first()
+    return network(np.frombuffer(sums["weights"]) / sums["seen"]) if sums else fresh
 
 
 def held_out(doc_id: Column) -> Column:
