@@ -55,11 +55,14 @@ def align_heartbeats_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def geolocate_addresses_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Country and city of every distinct address seen in beacon lines."""
+    """Country and city of every distinct address seen in beacon lines.
+
+    Beacons are told apart after the grouping: a filter on parsed columns below it
+    would parse each line many times over.
+    """
     ips = (parse_lines(spread(read_log_lines(spark, source_dir)))
-           .select("ip", "matched", "is_beacon")
-           .where(F.col("matched") & F.col("is_beacon"))
-           .select("ip").distinct())
+           .groupBy("ip").agg(F.bool_or(F.col("matched") & F.col("is_beacon")).alias("in_beacon"))
+           .where("in_beacon").select("ip"))
     ranges = build_ip_ranges(read_ip_blocks(spark, source_dir))
     return geolocate(ips, ranges).select("ip", "ip_number", "country", "city")
 

@@ -2,6 +2,7 @@
 import pytest
 
 from livebeat.operators.geo import RangeLookup
+from livebeat.plans import quality
 from livebeat.streaming.service import SIZED_BY_DATA, sized_by_data
 
 
@@ -28,3 +29,8 @@ def test_cached_rows_of_a_small_batch_lie_in_few_parts(spark, many_partitions):
         assert rows.rdd.getNumPartitions() < 10
     rows.unpersist()
     assert {name: spark.conf.get(name) for name in SIZED_BY_DATA} == before
+
+
+def test_addresses_are_not_filtered_by_parsing_lines_again(spark, sf0001):
+    plan = quality.geolocate_addresses_view(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line]
