@@ -1,8 +1,9 @@
 """Plans whose tasks follow the data and not the session's settings."""
 import pytest
+from pyspark.sql import functions as F
 
 from livebeat.operators.geo import RangeLookup
-from livebeat.plans import quality
+from livebeat.plans import ingest, quality, stored
 from livebeat.streaming.service import SIZED_BY_DATA, sized_by_data
 
 
@@ -34,3 +35,17 @@ def test_cached_rows_of_a_small_batch_lie_in_few_parts(spark, many_partitions):
 def test_addresses_are_not_filtered_by_parsing_lines_again(spark, sf0001):
     plan = quality.geolocate_addresses_view(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line]
+
+
+@pytest.mark.parametrize("job", [stored.merge_peaks_across_batches, stored.compact_rollup_deltas])
+def test_batches_of_files_share_one_parse(spark, sf0001, monkeypatch, job):
+    parses, parse = [], stored.logs_to_events
+    monkeypatch.setattr(stored, "logs_to_events", lambda *given: parses.append(1) or parse(*given))
+    assert job(spark, sf0001).count() > 0
+    assert len(parses) == 1
+
+
+def test_lines_are_dealt_over_all_cores(spark):
+    dealt = ingest.deal(spark.range(0, 8000, 1, 1))
+    sizes = [row[1] for row in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and min(sizes) > 0
