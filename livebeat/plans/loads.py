@@ -16,7 +16,7 @@ from livebeat.operators.geo import RangeLookup, build_ip_ranges
 from livebeat.operators.snapshots import SnapshotStore
 from livebeat.operators.store import merge_add, upgrade_rollup
 from livebeat.plans.files import HOURLY_KEYS, data_clock
-from livebeat.plans.ingest import logs_to_events, spread
+from livebeat.plans.ingest import deal, logs_to_events, spread
 from livebeat.schemas import FILE_LEDGER, MEASURES
 from livebeat.session import run_folder, stored
 from livebeat.sources.archive import replay_archive
@@ -120,7 +120,7 @@ def incremental_cycles_by_hour(spark: SparkSession, source_dir: str) -> DataFram
         if hour == "none":
             continue
         now = spark.range(1).select(F.to_timestamp(F.lit(hour), "yyyyMMddHH")).first()[0]
-        ids, events = load_new(store, spread(by_hour.read("lines", [hour])), lookup, now)
+        ids, events = load_new(store, deal(by_hour.read("lines", [hour])), lookup, now)
         sums = events.agg(F.count("*"), F.coalesce(F.sum("plays"), F.lit(0)), F.coalesce(F.sum("alive"), F.lit(0))).first()
         before = cycles[-1][3:] if cycles else (0, 0)
         cycles.append((now, ids.count(), sums[0], before[0] + sums[1], before[1] + sums[2]))
