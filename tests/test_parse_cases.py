@@ -141,3 +141,25 @@ def test_copies_of_a_line_count_once(spark):
     lines = spark.createDataFrame(rows, "file_id string, line_no int, value string")
     blocks = spark.createDataFrame([(0, "-", "-")], "ip_from long, country_name string, city string")
     assert logs_to_events(lines, build_ip_ranges(blocks)).count() == 2
+
+
+def test_request_ends_at_the_first_quote_that_fits(spark):
+    # Made-up requests with quotes inside, in front, and before a status without a field.
+    head = '1.2.3.4 [15/Dec/2013:11:30:08 -0500] '
+    rows = parse(spark, head + '"GET "a" 12 "b" 200 "-" 200 "-"', head + '"" x" 200 "-"', head + '"GET /a" 200 ""',
+                 "\x01" + head + '"GET /a" 200 "-"').orderBy("line_no").collect()
+    assert [row.request for row in rows] == ['GET "a" 12 "b', '" x', None, None]
+    assert [row.matched for row in rows] == [True, True, False, False]
+
+
+def test_escapes_left_after_decoding_count_for_keys_and_values(spark):
+    assert one(spark, line(extra="&event%253AentryId=e2")).entry_id == "e2"
+    assert one(spark, line(extra="&event:entryId=%25zz")).entry_id == "e1"
+    assert one(spark, line(extra="&event:entryId=a%2Bb=c&event:entryId")).entry_id == "a b=c"
+
+
+def test_plain_requests_are_parsed_with_one_match_and_no_pairs(spark):
+    plan = parse(spark, line()).select("entry_id", "matched")._jdf.queryExecution().optimizedPlan().toString()
+    # The line pattern stands in the plan once, and pairs are made only where escapes are left.
+    assert plan.count("[A-Za-z0-9_:/]+") <= 1
+    assert "substring_index(concat(&, decoded" in plan
