@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from livebeat.operators.geo import RangeLookup
 from livebeat.plans import ingest, quality, stored
+from livebeat.streaming import service
 from livebeat.streaming.service import SIZED_BY_DATA, sized_by_data
 
 
@@ -49,3 +50,17 @@ def test_lines_are_dealt_over_all_cores(spark):
     dealt = ingest.deal(spark.range(0, 8000, 1, 1))
     sizes = [row[1] for row in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == spark.sparkContext.defaultParallelism and min(sizes) > 0
+
+
+def test_a_micro_batch_is_parsed_on_all_cores(spark, monkeypatch, tmp_path):
+    parts = []
+
+    def stop(lines):
+        parts.append(lines.rdd.getNumPartitions())
+        raise InterruptedError
+
+    monkeypatch.setattr(service, "parsed_distinct_lines", stop)
+    lines = spark.range(0, 100, 1, 1).selectExpr("'f-20131215160000' AS file_id", "int(id) AS line_no", "'' AS value")
+    with pytest.raises(InterruptedError):
+        service.AggregationService(spark, str(tmp_path), None).process(lines, 0)
+    assert parts == [spark.sparkContext.defaultParallelism]
