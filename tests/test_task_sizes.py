@@ -64,3 +64,10 @@ def test_a_micro_batch_is_parsed_on_all_cores(spark, monkeypatch, tmp_path):
     with pytest.raises(InterruptedError):
         service.AggregationService(spark, str(tmp_path), None).process(lines, 0)
     assert parts == [spark.sparkContext.defaultParallelism]
+
+
+def test_a_batch_reads_only_its_own_events(spark):
+    events = stored.stored_by_batch(spark.range(300).selectExpr("id", "id % 3 AS batch"))
+    own = events.where("batch = 1")
+    assert own.count() == 100 and len(events.inputFiles()) == 3
+    assert "PartitionFilters: [isnotnull(batch" in own._jdf.queryExecution().executedPlan().toString()
