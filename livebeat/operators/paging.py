@@ -28,6 +28,30 @@ def with_count(df: DataFrame, counted: DataFrame, name: str = "total_count") ->
     return df.withColumn(name, counted.agg(F.count(F.lit(1))).scalar())
 
 
+def piece_sizes(df: DataFrame, keys: Sequence[str], pieces: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Count each key's rows by piece, such as an hour; ``order`` is that of the pieces.
+
+    ``size`` counts the rows of a piece, ``before`` those of the key's earlier pieces
+    and ``rows`` all of the key. Rows are counted where they are, before any shuffle.
+    """
+    whole = Window.partitionBy(*keys)
+    return (df.groupBy(*keys, *pieces).agg(F.count(F.lit(1)).alias("size"))
+            .withColumns({"rows": F.sum("size").over(whole),
+                          "before": F.sum("size").over(whole.orderBy(*order)) - F.col("size")}))
+
+
+def number_in_pieces(df: DataFrame, sizes: DataFrame, keys: Sequence[str], pieces: Sequence[str],
+                     order: Sequence[Column | str]) -> DataFrame:
+    """Number each key's rows from 1 (``row_no``), every piece on its own after the rows before it.
+
+    ``sizes`` are ``piece_sizes``; rows of pieces that it lacks are left out. Each
+    row is shuffled once, and a key with very many rows is numbered by many tasks.
+    """
+    within = F.row_number().over(Window.partitionBy(*keys, *pieces).orderBy(*order))
+    return (df.withColumn("row_no", within).join(sizes, [*keys, *pieces])
+            .withColumn("row_no", F.col("row_no") + F.col("before")).drop("size", "before"))
+
+
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number each key's rows from 1 in ``order`` (``row_no``) and count them (``rows``).
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from livebeat.functions import epoch_seconds, floor10_seconds, ratio
 from livebeat.operators import rollups as R
 from livebeat.operators.geo import derive_city_coordinates
-from livebeat.operators.paging import number_rows
+from livebeat.operators.paging import number_in_pieces, number_rows, piece_sizes
 from livebeat.plans.ingest import stored_events
 from livebeat.plans.reports import ORDER_BY_METRIC, REGISTRY_TTL_HOURS
 from livebeat.plans.rollup_jobs import cycle_tables
@@ -27,6 +27,8 @@ from livebeat.sources.tables import read_table
 
 HOUR = 3600
 DAY = 24 * HOUR
+# Stands for the metric of rows that have none; it is less than any count.
+NO_METRIC = -1
 
 # The report types the service knows, by their wire names.
 REPORT_TYPES = ["ENTRY_TOTAL", "PARTNER_TOTAL", "ENTRY_TIME_LINE", "ENTRY_GEO_TIME_LINE",
@@ -114,10 +116,15 @@ def _over_hours(requests: DataFrame, hourly: DataFrame, keys: list[str], aggs: l
 
 def _in_hours_of(requests: DataFrame, rows: DataFrame, first: Column, last: Column) -> DataFrame:
     """Ten-second rows of each request's entries from ``first`` to ``last``, found by entry and hour."""
-    time = epoch_seconds(F.col("event_time"))
     wanted = requests.select("*", F.explode(_span(F.floor(first / HOUR) * HOUR, last, HOUR)).alias("hour"))
+    return _of_hours(wanted, rows, first, last)
+
+
+def _of_hours(wanted: DataFrame, rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Ten-second rows of the wanted entries and hours from ``first`` to ``last``."""
+    time = epoch_seconds(F.col("event_time"))
     return (wanted.join(rows.withColumn("hour", time - time % HOUR), ["entry_id", "hour"])
-            .where(time.between(first, last)).drop("hour"))
+            .where(time.between(first, last)))
 
 
 def _answer(df: DataFrame, **cols: Column) -> DataFrame:
@@ -213,20 +220,36 @@ class Answers:
 
     def timelines(self) -> DataFrame:
         """Every stored ten-second point, oldest first."""
-        rows = number_rows(_in_hours_of(_ids(self.of("ENTRY_TIME_LINE")), self.tables["entry_10s"], *self.range),
-                           ["request_id"], ["event_time", "entry_id"])
+        points = _in_hours_of(_ids(self.of("ENTRY_TIME_LINE")), self.tables["entry_10s"], *self.range)
+        sizes = piece_sizes(points, ["request_id"], ["hour"], [F.col("hour")])
+        rows = number_in_pieces(points, sizes, ["request_id"], ["hour"], ["event_time", "entry_id"])
         return _answer(rows.drop("plays"), timestamp=epoch_seconds(F.col("event_time")), audience=F.col("alive").cast("long"),
                        dvr_audience=F.col("dvr_alive").cast("long"), buffer_time=F.lit(None).cast("double"))
 
     def geo_timelines(self) -> DataFrame:
-        """Ten-second rows by viewer place with coordinates, ordered and paged."""
-        rows = _in_hours_of(_ids(self.of("ENTRY_GEO_TIME_LINE")), self.tables["location_10s"], *self.range)
+        """Ten-second rows by viewer place with coordinates, ordered and paged.
+
+        Rows are counted by metric and ten minutes first. Only those of the counts that a
+        page reaches into are then moved and numbered, not all that the page is cut from.
+        """
+        requests = _ids(self.of("ENTRY_GEO_TIME_LINE"))
+        time = epoch_seconds(F.col("event_time"))
+        places = self.tables["location_10s"].where(time % 10 == 0).withColumn("slot", time - time % 600)
         metric = F.coalesce(*[F.when(F.col("order_by") == order, F.col("alive" if name == "audience" else name))
-                              for order, name in ORDER_BY_METRIC.items()], F.lit(None).cast("long"))
-        rows = (rows.where(epoch_seconds(F.col("event_time")) % 10 == 0).withColumn("metric", metric)
-                .withColumn("country", F.upper("country")).withColumn("city", F.upper("city")))
-        rows = _paged(number_rows(rows, ["request_id"], [F.desc_nulls_last("metric"), F.desc("event_time"), "entry_id",
-                                                         "country", "city"]))
+                              for order, name in ORDER_BY_METRIC.items()], F.lit(NO_METRIC))
+        pager, piece = ["request_id", "page_size", "page_index"], ["metric", "slot"]
+        sizes = piece_sizes(_in_hours_of(requests, places, *self.range).withColumn("metric", metric), pager, piece,
+                            [F.desc("metric"), F.desc("slot")])
+        sizes = stored(sizes.where(_on_page(F.col("before") + 1, F.col("before") + F.col("size"))), "places")
+        # The pieces of a page follow each other, so those of an hour lie between its first and last.
+        reached = (sizes.groupBy("request_id", (F.col("slot") - F.col("slot") % HOUR).alias("hour"))
+                   .agg(F.min(F.struct(*piece)).alias("lowest"), F.max(F.struct(*piece)).alias("highest")))
+        rows = (_of_hours(requests.join(reached, "request_id"), places, *self.range).withColumn("metric", metric)
+                .where(F.struct(*piece).between(F.col("lowest"), F.col("highest")))
+                .withColumns({"country": F.upper("country"), "city": F.upper("city")})
+                .drop("page_size", "page_index"))
+        rows = _paged(number_in_pieces(rows, sizes, ["request_id"], piece,
+                                       [F.desc("event_time"), "entry_id", "country", "city"]))
         found = (rows.join(self.countries.select("country", F.col("latitude").alias("country_lat"),
                                                  F.col("longitude").alias("country_lon")), "country", "left")
                  .join(self.cities.select("country", "city", F.col("latitude").alias("city_lat"),
@@ -262,11 +285,17 @@ class Answers:
                 done.result()
 
 
-def _paged(rows: DataFrame) -> DataFrame:
-    """Numbered rows on the request's page; all without a pager, none for a page or size below 1."""
+def _on_page(first: Column, last: Column) -> Column:
+    """Whether rows numbered from ``first`` to ``last`` reach the request's page: all do without a
+    pager, none for a page or size below 1."""
     size, index = F.col("page_size").cast("long"), F.col("page_index").cast("long")
-    on_page = (size >= 1) & (index >= 1) & F.col("row_no").between((index - 1) * size + 1, index * size)
-    return rows.where(size.isNull() | index.isNull() | on_page)
+    reached = (size >= 1) & (index >= 1) & (last > (index - 1) * size) & (first <= index * size)
+    return size.isNull() | index.isNull() | reached
+
+
+def _paged(rows: DataFrame) -> DataFrame:
+    """Numbered rows on the request's page."""
+    return rows.where(_on_page(F.col("row_no"), F.col("row_no")))
 
 
 def stored_answers(spark: SparkSession, source_dir: str) -> DataFrame:

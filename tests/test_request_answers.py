@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from livebeat.operators.geo import derive_city_coordinates
 from livebeat.operators.paging import number_rows
-from livebeat.plans import reports
+from livebeat.plans import reports, requests
 from livebeat.plans.ingest import stored_events
 from livebeat.plans.requests import Answers
 from livebeat.plans.rollup_jobs import cycle_tables
@@ -80,3 +80,22 @@ def test_each_answer_equals_its_report(spark, answered):
         else:
             want = reports.live_entries(tables["partner_entries"], partner, int(at.timestamp()))
         assert rounded(rows.get(number, []), want.columns) == rounded(want.collect(), want.columns), (kind, live, first, last)
+
+
+@pytest.mark.parametrize("order", ["-audience", None])
+def test_a_page_of_places_moves_few_rows(spark, answered, monkeypatch, order):
+    _, _, _, countries, cities, _, _ = answered
+    places = spark.range(14_400).select(
+        F.lit("e").alias("entry_id"), F.timestamp_seconds(START + F.col("id") % 1440 * 10).alias("event_time"),
+        F.lit("X").alias("country"), F.concat(F.lit("C"), F.floor(F.col("id") / 1440)).alias("city"), F.lit(1).cast("long").alias("plays"),
+        (F.col("id") * 7919 % 5).alias("alive"), *[F.lit(0).cast("long").alias(name) for name in ("dvr_alive", "bitrate", "bitrate_count")],
+        F.lit(0.0).alias("buffer_time"))
+    made = [(1, datetime(2025, 3, 14, 12), "ENTRY_GEO_TIME_LINE", "e", None, True, START, START + 14_400, order, 70, 3)]
+    moved, number = [], requests.number_in_pieces
+    monkeypatch.setattr(requests, "number_in_pieces", lambda rows, *given: moved.append(rows.count()) or number(rows, *given))
+    got = Answers(spark.createDataFrame(made, REPORT_REQUESTS), {"entry_10s": places, "location_10s": places}, countries, cities)
+    columns = ["timestamp", "city", "audience"]
+    want = reports.entry_geo_timeline(places, countries, cities, ["e"], START, START + 14_400, order, 70, 3)
+    rows = got.geo_timelines().collect()
+    assert rounded(rows, columns) == rounded(want.collect(), columns) and {row.total_count for row in rows} == {14_400}
+    assert 70 <= moved[0] < 2000
