@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from livebeat.functions import epoch_seconds, floor_minute
 from livebeat.operators.geo import build_ip_ranges, geolocate
 from livebeat.operators.parse import distinct_lines, parse_lines, with_params_map
-from livebeat.plans.ingest import parsed_distinct_lines, rejects_from_parsed, spread
+from livebeat.plans.ingest import deal_by_line, parsed_distinct_lines, rejects_from_parsed, spread
 from livebeat.sources.catalog import file_time, host_of, hour_id
 from livebeat.sources.geo import read_ip_blocks
 from livebeat.sources.tables import read_log_lines
@@ -19,7 +19,7 @@ from livebeat.sources.tables import read_log_lines
 
 def _distinct_parsed(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
     """Distinct lines with the chosen parsed columns (projected before the dedup)."""
-    lines = spread(read_log_lines(spark, source_dir))
+    lines = deal_by_line(read_log_lines(spark, source_dir))
     return parse_lines(lines).select("file_id", "line_no", *columns).transform(distinct_lines)
 
 

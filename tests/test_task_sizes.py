@@ -71,3 +71,11 @@ def test_a_batch_reads_only_its_own_events(spark):
     own = events.where("batch = 1")
     assert own.count() == 100 and len(events.inputFiles()) == 3
     assert "PartitionFilters: [isnotnull(batch" in own._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_with_parameters_are_parsed_in_small_parts(spark, sf0001, monkeypatch):
+    whole = quality.extract_request_params_view(spark, sf0001).count()
+    monkeypatch.setattr(ingest, "LINES_PER_TASK", 10)
+    found = quality.extract_request_params_view(spark, sf0001)
+    sizes = [row[1] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == whole and max(sizes) < 40
