@@ -1,9 +1,14 @@
 """Plans whose tasks follow the data and not the session's settings."""
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
-from livebeat.operators.geo import RangeLookup
+from livebeat.operators.geo import RangeLookup, build_ip_ranges
+from livebeat.operators.snapshots import Change
 from livebeat.plans import ingest, quality, stored
+from livebeat.sources.geo import read_ip_blocks
+from livebeat.sources.tables import read_log_lines
 from livebeat.streaming import service
 from livebeat.streaming.service import SIZED_BY_DATA, sized_by_data
 
@@ -73,6 +78,20 @@ def test_a_batch_reads_only_its_own_events(spark):
     assert "PartitionFilters: [isnotnull(batch" in own._jdf.queryExecution().executedPlan().toString()
 
 
+def test_tables_of_a_batch_are_written_side_by_side(spark, sf0001, monkeypatch, tmp_path):
+    met, write = Barrier(3), Change._write
+
+    def meeting(change, name, *given):
+        if name in ("events", "rejects", "entry_10s"):
+            met.wait(60)
+        return write(change, name, *given)
+
+    monkeypatch.setattr(Change, "_write", meeting)
+    run = service.AggregationService(spark, str(tmp_path), RangeLookup(build_ip_ranges(read_ip_blocks(spark, sf0001))))
+    run.process(read_log_lines(spark, sf0001), 0)
+    assert run.events().count() > 0 and run.rejects().count() > 0
+
+
 def test_lines_with_parameters_are_parsed_in_small_parts(spark, sf0001, monkeypatch):
     whole = quality.extract_request_params_view(spark, sf0001).count()
     monkeypatch.setattr(ingest, "LINES_PER_TASK", 10)
