@@ -8,6 +8,7 @@ and time, so one run serves every request.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -98,7 +99,7 @@ def _pieces(first: Column, last: Column) -> Column:
                     F.transform(days, lambda start: F.struct(F.lit("day").alias("grain"), start.alias("start"))))
 
 
-def _by_piece(hourly: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
+def _by_piece(hourly: DataFrame, keys: list[str], aggs: Sequence[Column]) -> DataFrame:
     """Hourly rows, and the same summed up by day."""
     start = epoch_seconds(F.col("event_time"))
     grains = [hourly.groupBy(*keys, F.lit(grain).alias("grain"), (start - start % size).alias("start")).agg(*aggs)
@@ -106,7 +107,7 @@ def _by_piece(hourly: DataFrame, keys: list[str], aggs: list[Column]) -> DataFra
     return grains[0].unionByName(grains[1])
 
 
-def _over_hours(requests: DataFrame, hourly: DataFrame, keys: list[str], aggs: list[Column], first: Column,
+def _over_hours(requests: DataFrame, hourly: DataFrame, keys: list[str], aggs: Sequence[Column], first: Column,
                 last: Column) -> DataFrame:
     """Each request's rows over the hours that start from ``first`` to ``last``: one per whole day
     and one per hour at the ends, not one per stored hour."""

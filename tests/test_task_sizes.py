@@ -4,6 +4,7 @@ from threading import Barrier
 import pytest
 from pyspark.sql import functions as F
 
+from livebeat.operators import parse
 from livebeat.operators.geo import RangeLookup, build_ip_ranges
 from livebeat.operators.snapshots import Change
 from livebeat.plans import ingest, quality, stored
@@ -98,3 +99,26 @@ def test_lines_with_parameters_are_parsed_in_small_parts(spark, sf0001, monkeypa
     found = quality.extract_request_params_view(spark, sf0001)
     sizes = [row[1] for row in found.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == whole and max(sizes) < 40
+
+
+def test_a_later_batch_reuses_the_parsing_columns(spark, sf0001, monkeypatch):
+    lines = read_log_lines(spark, sf0001)
+    first = parse.parse_lines(lines)
+    monkeypatch.setattr(parse, "strict_int", None)  # building the columns again would call it
+    assert parse.parse_lines(lines).schema == first.schema
+
+
+def test_stored_and_new_rows_are_summed_in_one_step(spark, sf0001, monkeypatch, tmp_path):
+    plans, write = {}, Change._write
+
+    def noting(change, name, rows, hour):
+        plans[name] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return write(change, name, rows, hour)
+
+    run = service.AggregationService(spark, str(tmp_path), RangeLookup(build_ip_ranges(read_ip_blocks(spark, sf0001))))
+    lines = read_log_lines(spark, sf0001)
+    run.process(lines.where("line_no % 2 = 0"), 0)
+    monkeypatch.setattr(Change, "_write", noting)
+    run.process(lines.where("line_no % 2 = 1"), 1)
+    for name in service.SUMMED_TABLES:
+        assert plans[name].split("InMemoryRelation")[0].count("Aggregate ") == 1
